@@ -66,9 +66,10 @@ WIDTH_LIMITS = {
 DEFAULT_STATUS = "Active"
 
 
-def clean_columns(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clean_columns(df: DataFrame, as_of: str = DEFAULT_AS_OF, keep=()) -> DataFrame:
     """Apply every column rule to raw text rows; returns the 20 clean columns.
 
+    Columns named in ``keep`` are passed through after them unchanged.
     Rows are neither dropped nor deduplicated here; see ``clean_employees``.
     The two ``withColumns`` steps (clean, then derive) collapse into one
     projection under Catalyst.
@@ -92,7 +93,7 @@ def clean_columns(df: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
         "full_name": R.join_parts("first_name", "last_name"),
         "email_domain": R.email_domain("email"),
     })
-    return derived.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_FIELDS])
+    return derived.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_FIELDS], *keep)
 
 
 def clean_employees(raw: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
