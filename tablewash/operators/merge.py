@@ -21,13 +21,17 @@ def target_columns(df: DataFrame) -> DataFrame:
 
 
 def feed_actions(feed: DataFrame, as_of: str) -> DataFrame:
-    """The newest change per employee, cleaned, with the action it implies.
+    """The newest change per employee, cleaned, with the action it implies."""
+    return winner_actions(latest_changes(applicable_changes(feed)), as_of)
+
+
+def winner_actions(winners: DataFrame, as_of: str) -> DataFrame:
+    """Clean each employee's winning change and decide its action.
 
     ``__action`` is ``delete`` (remove the id's rows), ``replace`` (one new
     row from the cleaned record) or ``keep`` (an upsert that fails the
     future-hire or required-field filter: leave the id as it is).
     """
-    winners = latest_changes(applicable_changes(feed))
     cleaned = preset.clean_columns(
         winners.withColumn("__future", F.col("hire_date") > F.lit(as_of)), as_of,
         keep=["eid", "kind", "change_id", "changed_at", "__future"])
@@ -59,7 +63,12 @@ def replace_rows(target: DataFrame, updates: DataFrame, changed_at_col: str,
 
 def apply_feed(target: DataFrame, feed: DataFrame, as_of: str) -> DataFrame:
     """Apply the newest change per employee to the target table."""
-    actions = feed_actions(feed, as_of).withColumn("employee_id", F.col("eid"))
+    return apply_winners(target, latest_changes(applicable_changes(feed)), as_of)
+
+
+def apply_winners(target: DataFrame, winners: DataFrame, as_of: str) -> DataFrame:
+    """Apply each employee's winning change (from ``latest_changes``)."""
+    actions = winner_actions(winners, as_of).withColumn("employee_id", F.col("eid"))
     deletes = actions.where(F.col("__action") == "delete").select("employee_id")
     kept = target.join(deletes, "employee_id", "left_anti")
     updates = actions.where(F.col("__action") == "replace")
