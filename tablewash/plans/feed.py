@@ -64,3 +64,11 @@ def apply_feed_to_target(spark, data_dir, as_of: str = DEFAULT_AS_OF,
     target_io.replace_table(history.quarantine_reasons(f, as_of), loc + "_quarantine")
     target_io.replace_table(new_table, loc)
     return target_io.read_back(spark, loc, preset.TARGET_FIELDS)
+
+
+def approx_changed_employees_per_day(spark, data_dir, rsd: float = 0.01):
+    """Distinct employee id texts changed per day, by HyperLogLog++."""
+    from pyspark.sql import functions as F
+    return (feed(spark, data_dir)
+            .groupBy(F.to_date("changed_at").alias("change_date"))
+            .agg(F.approx_count_distinct("employee_id", rsd).alias("employees")))

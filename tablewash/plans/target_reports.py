@@ -124,3 +124,9 @@ def approx_distinct_emails_by_domain(spark, data_dir, rsd: float = 0.01):
     df = loaded(spark, data_dir).where(F.col("email_domain").isNotNull())
     return df.groupBy("email_domain").agg(
         F.approx_count_distinct("email", rsd).alias("distinct_emails"))
+
+
+def impute_missing_salary(spark, data_dir):
+    """Pay predicted from title, department, tenure and state for rows without it."""
+    from tablewash.operators import impute
+    return impute.impute_missing_salary(loaded(spark, data_dir))
