@@ -81,8 +81,16 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_written_csv(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Read files written by ``write_csv`` back as text columns."""
+    """Read files written by ``write_csv`` back as text columns.
+
+    ``multiLine`` lets quoted fields span lines; each file is then read by
+    one task, which the many part files of a write keep parallel.
+    """
     opts = dict(CSV_READ_OPTIONS)
-    opts["nullValue"] = ""
+    # An unquoted empty field is NULL and a quoted one ("") empty text: the
+    # parser hands unquoted empties over as ``nullValue``, so any marker that
+    # never occurs as text keeps the two apart.
+    opts["nullValue"] = "\u0000"
     opts["emptyValue"] = ""
+    opts["multiLine"] = "true"
     return spark.read.schema(text_schema(columns)).options(**opts).csv(path)
