@@ -66,9 +66,10 @@ def apply_feed_to_target(spark, data_dir, as_of: str = DEFAULT_AS_OF,
     return target_io.read_back(spark, loc, preset.TARGET_FIELDS)
 
 
-def approx_changed_employees_per_day(spark, data_dir, rsd: float = 0.01):
-    """Distinct employee id texts changed per day, by HyperLogLog++."""
+def approx_changed_employees_per_day(spark, data_dir, lg_k: int = 14):
+    """Distinct employee id texts changed per day, estimated with HLL sketches."""
     from pyspark.sql import functions as F
+    from tablewash.operators.sketches import approx_distinct
     return (feed(spark, data_dir)
             .groupBy(F.to_date("changed_at").alias("change_date"))
-            .agg(F.approx_count_distinct("employee_id", rsd).alias("employees")))
+            .agg(approx_distinct("employee_id", lg_k).alias("employees")))

@@ -119,11 +119,11 @@ def approx_salary_quantiles(spark, data_dir, accuracy: int = 10000):
                                     for i, n in enumerate(["p25", "p50", "p75"])])
 
 
-def approx_distinct_emails_by_domain(spark, data_dir, rsd: float = 0.01):
-    """Distinct emails per domain with HyperLogLog++ (``approx_count_distinct``)."""
+def approx_distinct_emails_by_domain(spark, data_dir, lg_k: int = 14):
+    """Distinct emails per domain, estimated with HLL sketches."""
+    from tablewash.operators.sketches import approx_distinct
     df = loaded(spark, data_dir).where(F.col("email_domain").isNotNull())
-    return df.groupBy("email_domain").agg(
-        F.approx_count_distinct("email", rsd).alias("distinct_emails"))
+    return df.groupBy("email_domain").agg(approx_distinct("email", lg_k).alias("distinct_emails"))
 
 
 def impute_missing_salary(spark, data_dir):
