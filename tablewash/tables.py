@@ -15,8 +15,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one Parquet table of a data folder (see ``spread``)."""
+    return spread(spark.read.parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the session has cores.
+
+    A small table stored as one file and row group scans as one task, and
+    every row rule after the scan then runs on one core.  Such inputs are
+    redistributed round-robin; a large table already scans in many tasks
+    and is returned unchanged, so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def _join(base: str, *parts: str) -> str:
