@@ -13,7 +13,7 @@ from tablewash.tables import read_table
 
 def raw_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw extract with the declared 15-column text schema."""
-    df = read_table(spark, data_dir, "employees_raw")
+    df = read_table(spark, data_dir, "employees_raw", heavy=True)
     return df.select(*[F.col(c).cast("string") for c in preset.RAW_COLUMNS])
 
 

@@ -11,7 +11,7 @@ from tablewash.tables import output_location, read_table
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "employee_feed")
+    return read_table(spark, data_dir, "employee_feed", heavy=True)
 
 
 def dedupe_feed_redeliveries(spark, data_dir):

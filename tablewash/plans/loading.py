@@ -17,7 +17,7 @@ from tablewash.tables import ensure_checkpoint_dir, output_location, read_table
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "employee_csv")
+    return read_table(spark, data_dir, "employee_csv", heavy=True)
 
 
 def read_employee_csv(spark: SparkSession, data_dir: str) -> DataFrame:

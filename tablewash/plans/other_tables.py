@@ -15,9 +15,9 @@ def check_lineitem_key(spark, data_dir):
 
 def dedupe_lineitem_by_key(spark, data_dir):
     """One order line per key; the survivor is the smallest by the other columns."""
-    return rows.dedupe(read_table(spark, data_dir, "lineitem"), LINEITEM_KEY)
+    return rows.dedupe(read_table(spark, data_dir, "lineitem", heavy=True), LINEITEM_KEY)
 
 
 def check_documents_text_unique(spark, data_dir):
     """Document texts held by more than one document, compared exactly."""
-    return constraints.check_unique_text(read_table(spark, data_dir, "documents"), "text")
+    return constraints.check_unique_text(read_table(spark, data_dir, "documents", heavy=True), "text")

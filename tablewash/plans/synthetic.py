@@ -9,5 +9,5 @@ from tablewash.tables import read_table
 
 def synthesize_dirty_employees(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     """Dirty raw employee rows, one per order (plus planted copies)."""
-    orders = read_table(spark, data_dir, "orders").select("o_orderkey")
+    orders = read_table(spark, data_dir, "orders", heavy=True).select("o_orderkey")
     return synth.synthesize_dirty_employees(orders, "o_orderkey", as_of)

@@ -14,16 +14,22 @@ def table_path(data_dir: str, name: str) -> str:
         else f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder (see ``spread``)."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+def read_table(spark: SparkSession, data_dir: str, name: str, heavy: bool = False) -> DataFrame:
+    """Read one Parquet table of a data folder.
+
+    ``heavy`` marks jobs with costly per-row work (regex cleaning, CSV
+    parsing, hashing) and applies ``spread`` to the scan.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if heavy else df
 
 
 def spread(df: DataFrame) -> DataFrame:
     """Give a scan at least as many partitions as the session has cores.
 
     A small table stored as one file and row group scans as one task, and
-    every row rule after the scan then runs on one core.  Such inputs are
+    every row rule after the scan then runs on one core; with costly rules
+    (regular expressions, parsing, digests) that task is the whole job.  Such inputs are
     redistributed round-robin; a large table already scans in many tasks
     and is returned unchanged, so this never adds a shuffle at scale.
     """
