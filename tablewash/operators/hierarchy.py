@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.tables import ensure_checkpoint_dir
+from tablewash.tables import materialize
 
 MAX_ROUNDS = 64  # 2**64 steps: longer than any chain a table can hold
 
@@ -32,8 +32,7 @@ def manager_graph(df: DataFrame, node: str = "employee_id", parent: str = "manag
 
 
 def _cp(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def chain_to_root(graph: DataFrame) -> DataFrame:

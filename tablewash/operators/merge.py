@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablewash import preset
 from tablewash.operators.history import applicable_changes, latest_changes
 from tablewash.operators.rows import missing_any
+from tablewash.tables import materialize
 
 
 def target_columns(df: DataFrame) -> DataFrame:
@@ -67,8 +68,12 @@ def apply_feed(target: DataFrame, feed: DataFrame, as_of: str) -> DataFrame:
 
 
 def apply_winners(target: DataFrame, winners: DataFrame, as_of: str) -> DataFrame:
-    """Apply each employee's winning change (from ``latest_changes``)."""
-    actions = winner_actions(winners, as_of).withColumn("employee_id", F.col("eid"))
+    """Apply each employee's winning change (from ``latest_changes``).
+
+    The actions (one row per changed employee) feed three branches of the
+    plan, so they are materialised once.
+    """
+    actions = materialize(winner_actions(winners, as_of).withColumn("employee_id", F.col("eid")))
     deletes = actions.where(F.col("__action") == "delete").select("employee_id")
     kept = target.join(deletes, "employee_id", "left_anti")
     updates = actions.where(F.col("__action") == "replace")

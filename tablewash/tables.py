@@ -82,3 +82,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or _join(shared_dir(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For a result several branches of a plan read: without it each branch
+    would recompute it from the source.  The checkpoint is reliable storage,
+    so a lost executor does not force a recompute either.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
