@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash import DEFAULT_AS_OF, DEFAULT_LOADED_AT, preset
@@ -13,7 +13,7 @@ from tablewash.operators import constraints, merge, profile, rows
 from tablewash.plans.cleaning import clean_rows, raw_employees
 from tablewash.sources import csv as csv_io
 from tablewash.sources import target as target_io
-from tablewash.tables import ensure_checkpoint_dir, output_location, read_table
+from tablewash.tables import materialize, output_location, read_table
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,6 @@ def verify_load_count(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     """
     loc = location or output_location(spark, "employees_target", data_dir)
     clean = clean_rows(spark, data_dir, as_of)
-    from pyspark.sql import Observation
     obs = Observation("written")
     target_io.replace_table(clean.observe(obs, F.count(F.lit(1)).alias("rows")), loc)
     written = obs.get["rows"]
@@ -109,8 +108,7 @@ def preload_constraint_gate(spark: SparkSession, data_dir: str, as_of: str = DEF
     once and checkpointed, since four checks and four offender scans read
     them.
     """
-    ensure_checkpoint_dir(spark)
-    clean = clean_rows(spark, data_dir, as_of).checkpoint()
+    clean = materialize(clean_rows(spark, data_dir, as_of))
     loc = location or output_location(spark, "employees_rejected_by_rules", data_dir)
     offenders = (constraints.primary_key_offenders(clean, ["employee_id"])
                  .unionByName(constraints.unique_offenders(clean, ["email"]))
@@ -165,32 +163,46 @@ def read_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_io.typed(read_table(spark, data_dir, "employees_loaded"), preset.TARGET_FIELDS)
 
 
-def clean_and_load_employees(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
-                             location: str | None = None) -> DataFrame:
-    """The whole job: export files in, clean target out, load confirmed.
+def clean_and_load(spark: SparkSession, records: DataFrame, location: str,
+                   as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Clean raw text records, replace the target at ``location``, confirm the load.
 
-    Reads every export file with the declared schema, cleans all records
-    together, replaces the target and reads it back.  Side reports (raw and
-    clean missing-value profiles, stage funnel, invalid-email count, load
-    check) are written next to the target.  The raw records are
-    checkpointed once so every report and the load share one parse.
+    ``records`` holds the 15 raw text columns from any source.  They are
+    checkpointed once so every report and the load share one parse.  Side
+    reports are written next to the target: raw and clean missing-value
+    profiles, the stage funnel, the invalid-email count and the load check
+    (rows written, observed during the write, against rows read back).
+    Returns the target as read back.  Rerunning replaces everything, so a
+    run stopped part-way is repaired by running it again.
     """
-    ensure_checkpoint_dir(spark)
-    loc = location or output_location(spark, "employees_target_from_csv", data_dir)
-    records = read_employee_csv(spark, data_dir).drop("file_name").checkpoint()
+    records = materialize(records.select(*preset.RAW_COLUMNS))
     clean = preset.clean_employees(records, as_of)
-    target_io.replace_table(profile.profile_missing(records), loc + "_report_profile_raw")
-    target_io.replace_table(clean_ops.cleaning_funnel(records, as_of), loc + "_report_funnel")
+    target_io.replace_table(profile.profile_missing(records), location + "_report_profile_raw")
+    target_io.replace_table(clean_ops.cleaning_funnel(records, as_of), location + "_report_funnel")
     kept = rows.drop_future(rows.dedupe(records, ["employee_id"]), "hire_date", as_of)
-    target_io.replace_table(profile.count_invalid(kept, "email"), loc + "_report_invalid_emails")
-    target_io.replace_table(profile.profile_missing(clean), loc + "_report_profile_clean")
-    from pyspark.sql import Observation
+    target_io.replace_table(profile.count_invalid(kept, "email"),
+                            location + "_report_invalid_emails")
+    target_io.replace_table(profile.profile_missing(clean), location + "_report_profile_clean")
     obs = Observation("loaded_rows")
-    target_io.replace_table(clean.observe(obs, F.count(F.lit(1)).alias("rows")), loc)
-    back = target_io.read_back(spark, loc, preset.CLEAN_FIELDS)
+    target_io.replace_table(clean.observe(obs, F.count(F.lit(1)).alias("rows")), location)
+    back = target_io.read_back(spark, location, preset.CLEAN_FIELDS)
     written = obs.get["rows"]
     check = back.agg(F.count(F.lit(1)).alias("loaded")).select(
         F.lit(written).cast("long").alias("expected"), "loaded",
         (F.lit(written).cast("long") == F.col("loaded")).alias("matches"))
-    target_io.replace_table(check, loc + "_report_load_check")
+    target_io.replace_table(check, location + "_report_load_check")
     return back
+
+
+def clean_and_load_employees(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                             location: str | None = None) -> DataFrame:
+    """The whole job over the export files: parse, clean, replace the target, confirm."""
+    loc = location or output_location(spark, "employees_target_from_csv", data_dir)
+    return clean_and_load(spark, read_employee_csv(spark, data_dir), loc, as_of)
+
+
+def clean_and_load_csv_files(spark: SparkSession, path: str, location: str,
+                             as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The same job over CSV files on storage, read with the declared schema."""
+    return clean_and_load(spark, csv_io.read_raw_csv(spark, path, preset.RAW_SCHEMA), location,
+                          as_of)
