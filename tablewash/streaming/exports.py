@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablewash import DEFAULT_AS_OF, preset
+from tablewash.operators import rows
 from tablewash.sources.csv import CSV_READ_OPTIONS
+from tablewash.streaming.buckets import DEFAULT_BUCKETS, apply_batch, read_current
 
 
 def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -26,29 +28,37 @@ def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return df.select(F.col("_metadata.file_path").alias("file_name"), *preset.RAW_COLUMNS)
 
 
-def start_export_load(stream: DataFrame, records: str, done_files: str, output: str,
-                      checkpoint: str, as_of: str = DEFAULT_AS_OF,
+def start_export_load(stream: DataFrame, location: str, done_files: str, checkpoint: str,
+                      as_of: str = DEFAULT_AS_OF, buckets: int = DEFAULT_BUCKETS,
                       trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``output`` equal to a full clean of every file landed so far.
+    """Keep the target at ``location`` equal to a full clean of every file landed so far.
 
-    Each micro-batch appends its records to ``records`` and the names of
-    its files to ``done_files``, both in a partition named by the batch id
-    (a replayed batch replaces its own partition).  The target is then the
-    cleaning job over all records so far, deduplication across files
-    included, written over ``output``.
+    Each micro-batch records its files in ``done_files`` and logs its
+    surviving row per raw id text (the smallest, as deduplication picks
+    it).  Survivors merge by taking the minimum again, so the buckets the
+    batch touches are rebuilt exactly as a clean of all files would give
+    them, deduplication across files included.
     """
+    def latest(log: DataFrame) -> DataFrame:
+        return rows.dedupe(log, ["employee_id"], order_by=preset.RAW_COLUMNS[1:])
+
+    def rebuild(_base, best: DataFrame) -> DataFrame:
+        kept = rows.drop_future(best, "hire_date", as_of)
+        cleaned = preset.clean_columns(kept, as_of, keep=["bucket"])
+        return rows.require(cleaned, preset.REQUIRED_COLUMNS)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{records}/batch_id={batch_id}")
         batch.select("file_name").distinct().write.mode("overwrite") \
              .parquet(f"{done_files}/batch_id={batch_id}")
-        everything = spark.read.parquet(records).select(*preset.RAW_COLUMNS)
-        preset.clean_employees(everything, as_of).write.mode("overwrite").parquet(output)
+        survivors = rows.dedupe(batch.select(*preset.RAW_COLUMNS), ["employee_id"])
+        apply_batch(spark, location, survivors, "employee_id", batch_id, latest, rebuild,
+                    buckets, has_base=False)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_loaded(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output).select(
+def read_loaded(spark: SparkSession, location: str) -> DataFrame:
+    return read_current(spark, location).select(
         *[F.col(c).cast(t).alias(c) for c, t in preset.CLEAN_FIELDS])

@@ -9,6 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewash import DEFAULT_AS_OF, preset
 from tablewash.operators import history, merge
+from tablewash.streaming.buckets import (
+    DEFAULT_BUCKETS,
+    apply_batch,
+    bucket_of,
+    initialize,
+    read_current,
+)
 
 FEED_SCHEMA = T.StructType(
     [T.StructField("change_id", T.LongType()), T.StructField("employee_id", T.StringType()),
@@ -85,29 +92,32 @@ def read_changes_per_hour(spark: SparkSession, output: str) -> DataFrame:
                          F.col("w.changes").cast("long").alias("changes"))
 
 
-def start_upsert_target(stream: DataFrame, base_target: str, winners_log: str, output: str,
-                        checkpoint: str, as_of: str = DEFAULT_AS_OF,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``output`` equal to ``base_target`` with the newest change per employee applied.
+def start_upsert_target(spark: SparkSession, stream: DataFrame, base_target: DataFrame,
+                        location: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
+                        buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
+    """Keep the target at ``location`` equal to the start table with the feed applied.
 
-    Each micro-batch's newest change per employee is written to a log
-    partition named by the batch id (replays replace it).  The newest
-    change per employee over the whole log decides every id's rows, so
-    changes arriving after newer ones, and redeliveries, have no lasting
-    effect, whatever the arrival order; the target is then rebuilt from
-    the starting table and those winners.
+    The target starts as ``base_target``.  Each micro-batch logs its newest
+    change per employee and rewrites only the buckets of those employees,
+    from their starting rows and the newest logged change per employee.
+    A change that arrives after a newer one, or a redelivery, therefore has
+    no lasting effect, whatever the arrival order; a replayed batch
+    rewrites the same partitions.  Work per batch follows the buckets it
+    touches, not the table.
     """
+    initialize(spark, location, merge.target_columns(base_target), "employee_id", buckets)
+
+    def rebuild(base: DataFrame, best: DataFrame) -> DataFrame:
+        table = merge.apply_winners(base.drop("bucket"), best.drop("bucket"), as_of)
+        return table.withColumn("bucket", bucket_of(F.col("employee_id"), buckets))
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         winners = history.latest_changes(history.applicable_changes(batch))
-        winners.write.mode("overwrite").parquet(f"{winners_log}/batch_id={batch_id}")
-        logged = spark.read.parquet(winners_log).drop("batch_id")
-        base = spark.read.parquet(base_target)
-        table = merge.apply_winners(base, history.latest_changes(logged), as_of)
-        table.write.mode("overwrite").parquet(output)
+        apply_batch(batch.sparkSession, location, winners, "eid", batch_id,
+                    history.latest_changes, rebuild, buckets)
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
-def read_target(spark: SparkSession, output: str) -> DataFrame:
-    return merge.target_columns(spark.read.parquet(output))
+def read_target(spark: SparkSession, location: str) -> DataFrame:
+    return merge.target_columns(read_current(spark, location))

@@ -67,7 +67,7 @@ def test_hourly_counts_resume_after_a_stop(spark, scratch_dir):
 
 def test_export_files_load_each_file_once(spark, scratch_dir):
     landing, ck = os.path.join(scratch_dir, "land"), os.path.join(scratch_dir, "ck")
-    records, done, out = (os.path.join(scratch_dir, x) for x in ("rec", "done", "out"))
+    done, out = (os.path.join(scratch_dir, x) for x in ("done", "out"))
     # made-up export files for the test, one with a copy of a record in another file
     header = ",".join(preset.RAW_COLUMNS)
     rec1 = '7,ada,LOVELACE, Ada@Example.org ,2020-01-05,Analyst,it,"""$61,000""",,1 Main St,Town,CA,01234,1990-06-15,active'
@@ -80,14 +80,49 @@ def test_export_files_load_each_file_once(spark, scratch_dir):
             fh.write("\n".join(lines) + "\n")
     land("a.csv", [header, rec1, rec2])
     s = exports.export_stream(spark, landing, max_files_per_trigger=1)
-    exports.start_export_load(s, records, done, out, ck).awaitTermination()
+    exports.start_export_load(s, out, done, ck).awaitTermination()
     assert [r.employee_id for r in exports.read_loaded(spark, out).collect()] == [7]
     land("b.csv", [header, rec1, rec3, ""])
     s = exports.export_stream(spark, landing, max_files_per_trigger=1)
-    exports.start_export_load(s, records, done, out, ck).awaitTermination()
+    exports.start_export_load(s, out, done, ck).awaitTermination()
     got = exports.read_loaded(spark, out).collect()
     assert sorted(r.employee_id for r in got) == [7, 9]
     assert spark.read.parquet(done).count() == 2
     raw = csv_io.read_raw_csv(spark, landing, preset.RAW_SCHEMA)
     assert raw.where(F.col("salary") == '"$61,000"').count() == 2
     assert multiset(exports.read_loaded(spark, out)) == multiset(preset.clean_employees(raw))
+
+
+def test_upsert_stream_any_order_and_emptied_bucket(spark, scratch_dir):
+    import datetime as dt
+    from tablewash.operators import merge
+    # made-up target rows and change events for the test
+    base_rows = [(1, "Ada", "Lane", "Ada Lane", "ada@x.org", "x.org", dt.date(2020, 1, 1), "Analyst",
+                  "IT", None, None, None, None, None, None, None, None, None, None, "Active",
+                  dt.datetime(2021, 1, 1), None)]
+    schema = ", ".join(f"{c} {t}" for c, t in preset.TARGET_FIELDS)
+    base = spark.createDataFrame(base_rows, schema)
+    rec = ["bob", "stone", "bob@x.org", "2019-05-05", "Clerk", "hr", "50000", None, None, "Town",
+           "CA", "01234", "1980-01-01", "active"]
+    none = [None] * 14
+
+    def ev(cid, emp, op, t, arrive, record):
+        return (cid, emp, op, "hris", dt.datetime(2025, 1, t), dt.datetime(2025, 2, arrive), *record)
+    events = [
+        [ev(10, "1", "delete", 5, 1, none), ev(11, "2", "upsert", 9, 1, rec)],
+        [ev(12, "2", "UPSERT", 3, 2, [*rec[:6], "90000", *rec[7:]]),   # older change, arrives late
+         ev(11, "2", "upsert", 9, 1, rec)],                             # redelivery
+    ]
+    f_schema = feed_stream.FEED_SCHEMA
+    landing, loc, ck = (os.path.join(scratch_dir, x) for x in ("land", "target", "ck"))
+    for i, batch in enumerate(events):
+        spark.createDataFrame(batch, f_schema).coalesce(1).write.mode("overwrite") \
+             .parquet(os.path.join(landing, f"part{i}"))
+    for i in range(len(events)):
+        s = feed_stream.feed_stream(spark, os.path.join(landing, "part*"), max_files_per_trigger=1)
+        feed_stream.start_upsert_target(spark, s, base, loc, ck, buckets=4).awaitTermination()
+    got = feed_stream.read_target(spark, loc).collect()
+    all_events = spark.createDataFrame([e for b in events for e in b], f_schema)
+    want = merge.apply_feed(base, all_events, "2026-01-01").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
+    assert [r.employee_id for r in got] == [2] and got[0].salary == 50000
