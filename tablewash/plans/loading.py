@@ -139,7 +139,7 @@ def upsert_clean_into_target(spark: SparkSession, data_dir: str, as_of: str = DE
     out.  The merged table is written and read back.
     """
     loc = location or output_location(spark, "employees_target_upserted", data_dir)
-    source = clean_rows(spark, data_dir, as_of)
+    source = materialize(clean_rows(spark, data_dir, as_of))
     target = read_table(spark, data_dir, "employees_loaded")
     target_io.replace_table(merge.ambiguous_source_ids(source), loc + "_ambiguous_ids")
     target_io.replace_table(merge.upsert_extract(target, source, loaded_at), loc)
