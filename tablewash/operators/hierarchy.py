@@ -128,7 +128,7 @@ def reporting_tree_sizes(graph: DataFrame) -> DataFrame:
     row per map task.  A node on a cycle counts its whole basin (every
     node of the cycle and of the trees hanging on it) except itself.
     """
-    members = cycle_members(graph)
+    members = _cp(cycle_members(graph))
     cut = graph.join(members.select(F.col("employee_id").alias("id"), F.lit(1).alias("oc")),
                      "id", "left").select(
         "id", F.when(F.col("oc").isNull(), F.col("mgr")).alias("p"))

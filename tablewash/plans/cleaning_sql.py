@@ -190,3 +190,42 @@ FROM (SELECT DISTINCT employee_id AS t, {rule(_INT, 'employee_id')} AS i
       FROM employees_raw WHERE employee_id IS NOT NULL)
 WHERE i IS NOT NULL GROUP BY i HAVING count(*) >= 2
 """
+
+_RAW_COLS = ["employee_id"] + _OTHERS.split(", ")
+
+
+def _differs(c: str) -> str:
+    return (f"CASE WHEN count(DISTINCT {c}) > 1 OR (count(DISTINCT {c}) = 1 AND "
+            f"count(*) FILTER (WHERE {c} IS NULL) > 0) THEN '{c}' END")
+
+
+CONFLICTING_DUPLICATES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM employees_raw),
+n AS (SELECT employee_id, count(*) AS row_count FROM employees_raw GROUP BY employee_id)
+SELECT g.employee_id, n.row_count, g.versions, g.differing_columns FROM (
+  SELECT employee_id, count(*) AS versions,
+         list_filter([{", ".join(_differs(c) for c in _OTHERS.split(", "))}], lambda x: x IS NOT NULL)
+           AS differing_columns
+  FROM d GROUP BY employee_id HAVING count(*) > 1) g
+JOIN n ON g.employee_id IS NOT DISTINCT FROM n.employee_id
+"""
+
+
+def _profile_sql(source: str, text_cols: list[str], other_cols: list[str]) -> str:
+    parts = []
+    for c in text_cols + other_cols:
+        miss = f"{c} IS NULL OR trim({c}, ' ') = ''" if c in text_cols else f"{c} IS NULL"
+        parts.append(f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {miss}) AS missing, "
+                     f"count(*) AS total FROM src")
+    return (f"WITH src AS ({source}) SELECT column_name, missing, total, "
+            f"round(missing * 100.0 / total, 1)::DOUBLE AS pct FROM ("
+            + " UNION ALL ".join(parts) + ") WHERE missing > 0")
+
+
+PROFILE_MISSING_RAW_SQL = _profile_sql("SELECT * FROM employees_raw", _RAW_COLS, [])
+
+PROFILE_MISSING_CLEAN_SQL = _profile_sql(
+    CLEAN_EMPLOYEES_SQL,
+    ["first_name", "last_name", "full_name", "email", "email_domain", "job_title", "department",
+     "salary_band", "address", "city", "state", "zip_code", "status"],
+    ["employee_id", "hire_date", "salary", "manager_id", "birth_date", "age", "tenure_years"])

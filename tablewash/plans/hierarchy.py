@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from tablewash.operators import hierarchy
-from tablewash.tables import read_table
+from tablewash.tables import materialize, read_table
 
 
 def _graph(spark, data_dir):
-    return hierarchy.manager_graph(read_table(spark, data_dir, "employees_loaded"))
+    """The manager graph, computed once: every traversal round reads it."""
+    return materialize(hierarchy.manager_graph(read_table(spark, data_dir, "employees_loaded")))
 
 
 def manager_chain_depth(spark, data_dir):

@@ -11,3 +11,31 @@ def synthesize_dirty_employees(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     """Dirty raw employee rows, one per order (plus planted copies)."""
     orders = read_table(spark, data_dir, "orders", heavy=True).select("o_orderkey")
     return synth.synthesize_dirty_employees(orders, "o_orderkey", as_of)
+
+
+# The generator's fixed recipe for the columns other jobs depend on, in
+# DuckDB SQL over ``orders``: ids, dates, managers, zip codes and copies.
+SYNTHESIZED_FIXED_COLUMNS_SQL = """
+WITH k AS (
+  SELECT o_orderkey AS k,
+         ('0x' || substr(md5(o_orderkey::VARCHAR || ':dup'), 1, 8))::BIGINT % 100 AS p_dup,
+         ('0x' || substr(md5(o_orderkey::VARCHAR || ':hire'), 1, 8))::BIGINT % 100 AS p_hire,
+         ('0x' || substr(md5(o_orderkey::VARCHAR || ':hire_day'), 1, 8))::BIGINT AS h_hire_day,
+         ('0x' || substr(md5(o_orderkey::VARCHAR || ':birth'), 1, 8))::BIGINT AS h_birth,
+         ('0x' || substr(md5(o_orderkey::VARCHAR || ':mgr'), 1, 8))::BIGINT % 100 AS p_mgr,
+         ('0x' || substr(md5(o_orderkey::VARCHAR || ':mgr_id'), 1, 8))::BIGINT AS h_mgr_id,
+         ('0x' || substr(md5(o_orderkey::VARCHAR || ':zip'), 1, 8))::BIGINT AS h_zip
+  FROM orders),
+r AS (
+  SELECT (1001 + k)::VARCHAR AS employee_id,
+         strftime(CASE WHEN p_hire < 5 THEN DATE '2026-01-01' + (30 + h_hire_day % 871)::INTEGER
+                       ELSE DATE '2026-01-01' - (h_hire_day % 5479)::INTEGER END, '%Y-%m-%d') AS hire_date,
+         CASE WHEN k = 0 OR p_mgr < 10 THEN NULL ELSE (1001 + h_mgr_id % k)::VARCHAR END AS manager_id,
+         lpad((h_zip % 100000)::VARCHAR, 5, '0') AS zip_code,
+         strftime(DATE '2026-01-01' - (8036 + h_birth % 15706)::INTEGER, '%Y-%m-%d') AS birth_date,
+         p_dup
+  FROM k)
+SELECT employee_id, hire_date, manager_id, zip_code, birth_date FROM r
+UNION ALL
+SELECT employee_id, hire_date, manager_id, zip_code, birth_date FROM r WHERE p_dup < 5
+"""

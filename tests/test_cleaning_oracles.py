@@ -39,3 +39,25 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+MORE = [
+    (cleaning.conflicting_duplicates, S.CONFLICTING_DUPLICATES_SQL),
+    (cleaning.profile_missing_raw, S.PROFILE_MISSING_RAW_SQL),
+    (cleaning.profile_missing_clean, S.PROFILE_MISSING_CLEAN_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", MORE, ids=[j.__name__ for j, _ in MORE])
+def test_reports_match_reference_sql(spark, folder, job, sql):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_generator_fixed_columns_match_recipe(spark):
+    from tablewash.plans import synthetic
+    data_dir = os.path.join(data_root(), "sf0.001")
+    got = synthetic.synthesize_dirty_employees(spark, data_dir).select(
+        "employee_id", "hire_date", "manager_id", "zip_code", "birth_date")
+    assert_same(got, duck(data_dir), synthetic.SYNTHESIZED_FIXED_COLUMNS_SQL)
