@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators.profile import half_up_tenths, pct_half_up
@@ -152,8 +152,9 @@ def verification_report(df: DataFrame, as_of: str) -> DataFrame:
                  .alias("grp"))
         for check, col in _DIST_CHECKS])).alias("p")).select("p.*")
     grouped = pairs.groupBy("check_name", "grp").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy("check_name"))
-    grouped = grouped.withColumn("pct", pct_half_up(F.col("count"), total))
+    totals = grouped.groupBy("check_name").agg(F.sum("count").alias("__total"))
+    grouped = grouped.join(F.broadcast(totals), "check_name").withColumn(
+        "pct", pct_half_up(F.col("count"), F.col("__total"))).drop("__total")
     dist = grouped.select("check_name", "grp", F.explode(F.array(
         F.struct(F.lit("count").alias("metric"), F.col("count").cast("double").alias("metric_value")),
         F.struct(F.lit("pct").alias("metric"), F.col("pct").alias("metric_value")),

@@ -1,4 +1,7 @@
-"""Column rules on literal edge cases, with ANSI mode on and off."""
+"""Column rules on literal edge cases, with ANSI mode on and off.
+
+All names, addresses and amounts here are made up for the test.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from tablewash.plans import target_reports as J, target_reports_sql as S
-from tests.compare import assert_same, duck, rows_of_duck, rows_of_spark
+from tests.compare import assert_same, duck, rows_of_duck
 from tests.conftest import data_root
 
 CASES = [
