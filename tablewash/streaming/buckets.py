@@ -16,18 +16,22 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.tables import materialize
 
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 32
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _write_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("bucket").parquet(path))
+def _write_buckets(df: DataFrame, path: str, extra: tuple[str, ...] = ()) -> None:
+    """Replace the bucket partitions present in ``df``, one file per bucket.
+
+    Rows are clustered by bucket first, so each partition is written by one
+    task instead of one small file per task and bucket.
+    """
+    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("bucket", *extra).parquet(path))
 
 
 def initialize(spark: SparkSession, location: str, base: DataFrame, key: str,
@@ -39,9 +43,10 @@ def initialize(spark: SparkSession, location: str, base: DataFrame, key: str,
         return
     except Exception:
         pass
-    b = base.withColumn("bucket", bucket_of(F.col(key), buckets))
+    b = base.withColumns({"bucket": bucket_of(F.col(key), buckets), "__live": F.lit(True)})
+    b = b.repartition("bucket")
     b.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/current")
-    b.write.mode("overwrite").partitionBy("bucket").parquet(marker)
+    b.drop("__live").write.mode("overwrite").partitionBy("bucket").parquet(marker)
 
 
 def apply_batch(spark: SparkSession, location: str, winners: DataFrame, key: str,
@@ -58,9 +63,9 @@ def apply_batch(spark: SparkSession, location: str, winners: DataFrame, key: str
     """
     logged = winners.withColumns({"bucket": bucket_of(F.col(key), buckets),
                                   "batch_id": F.lit(batch_id)})
-    (logged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket", "batch_id").parquet(f"{location}/log"))
-    touched = sorted(r.bucket for r in logged.select("bucket").distinct().collect())
+    _write_buckets(logged, f"{location}/log", ("batch_id",))
+    written = spark.read.parquet(f"{location}/log").where(F.col("batch_id") == batch_id)
+    touched = sorted(r.bucket for r in written.select("bucket").distinct().collect())
     if not touched:
         return
     log = spark.read.parquet(f"{location}/log").where(F.col("bucket").isin(touched))
@@ -68,15 +73,16 @@ def apply_batch(spark: SparkSession, location: str, winners: DataFrame, key: str
     base = None
     if has_base:
         base = spark.read.parquet(f"{location}/base").where(F.col("bucket").isin(touched))
-    rows = materialize(rebuild(base, best))
-    filled = {r.bucket for r in rows.select("bucket").distinct().collect()}
-    _write_buckets(rows, f"{location}/current")
-    for b in touched:
-        if b not in filled:
-            # every row of the bucket is gone: replace it with an empty file
-            rows.where(F.lit(False)).drop("bucket").write.mode("overwrite") \
-                .parquet(f"{location}/current/bucket={b}")
+    rows = rebuild(base, best).withColumn("__live", F.lit(True))
+    # One marker row per touched bucket, so the dynamic overwrite replaces a
+    # bucket even when every row of it is gone; readers skip markers.
+    markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
+    markers = markers.select(*[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes
+                               if c not in ("bucket", "__live")],
+                             "bucket", F.lit(False).alias("__live"))
+    _write_buckets(rows.unionByName(markers), f"{location}/current")
 
 
 def read_current(spark: SparkSession, location: str) -> DataFrame:
-    return spark.read.parquet(f"{location}/current").drop("bucket")
+    current = spark.read.parquet(f"{location}/current")
+    return current.where(F.col("__live")).drop("bucket", "__live")
