@@ -109,7 +109,11 @@ def history_versions(feed: DataFrame) -> DataFrame:
     op in (changed_at, change_id) order; a delete opens no version.
     """
     from tablewash import functions as R
-    ch = applicable_changes(feed)
+    from tablewash.tables import materialize
+    # Both branches of the successor computation read these changes; keep
+    # only the needed columns and compute the deduplication once.
+    ch = materialize(applicable_changes(feed).select(
+        "eid", "change_id", "changed_at", "kind", "job_title", "department", "salary", "status"))
     nxt = lead_within_key(ch, "eid", ["changed_at", "change_id"], F.to_date("changed_at"),
                           ["changed_at"])
     ups = nxt.where(F.col("kind") == "upsert").withColumns(_cleaned_version_columns())
