@@ -22,12 +22,14 @@ def clean_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -
 
 
 def _distinct_texts(df: DataFrame, *cols: str) -> DataFrame:
-    """Distinct values found in any of ``cols`` (NULL once), as column ``t``."""
-    one = None
-    for c in cols:
-        part = df.select(F.col(c).alias("t"))
-        one = part if one is None else one.unionByName(part)
-    return one.distinct()
+    """Distinct values found in any of ``cols`` (NULL once), as column ``t``.
+
+    One scan: the columns are exploded side by side (NULL elements are
+    kept), then deduplicated with map-side combine.
+    """
+    if len(cols) == 1:
+        return df.select(F.col(cols[0]).alias("t")).distinct()
+    return df.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("t")).distinct()
 
 
 # --- per-column rules, one row per distinct raw text ----------------------
