@@ -14,12 +14,13 @@ from tablewash.operators.rows import ordering_struct
 
 
 def _survivor_struct(df: DataFrame, keys: Sequence[str]) -> Column:
+    """Ordering struct plus payload of the non-key columns, for ``min``."""
     others = [c for c in df.columns if c not in keys]
     return F.struct(ordering_struct(others).alias("o"),
                     F.struct(*[F.col(c) for c in others]).alias("p"))
 
 
-def _required_missing_after_cleaning(as_of: str) -> Column:
+def _required_missing_after_cleaning() -> Column:
     """True when a raw row, once cleaned, lacks a required field."""
     cleaned = {
         "employee_id": lenient_int("employee_id"),
@@ -51,7 +52,7 @@ def cleaning_funnel(raw: DataFrame, as_of: str, key: str = "employee_id") -> Dat
         F.count(F.lit(1)).alias("groups"),
         F.count_if(future).alias("future"),
         F.count_if(~F.coalesce(future, F.lit(False))
-                   & _required_missing_after_cleaning(as_of)).alias("missing"))
+                   & _required_missing_after_cleaning()).alias("missing"))
     total = F.coalesce(F.col("raw_rows"), F.lit(0))
     rows = stage_funnel(total, [("dedupe", total - F.col("groups")),
                                 ("future_hire", F.col("future")),
@@ -62,31 +63,31 @@ def cleaning_funnel(raw: DataFrame, as_of: str, key: str = "employee_id") -> Dat
 def classify_raw_rows(raw: DataFrame, as_of: str, key: str = "employee_id") -> DataFrame:
     """Every raw row with the reason the cleaning job rejects it (NULL if kept).
 
-    Exact copies are grouped first (``n`` per distinct row, map-side
-    combined), the survivor of each id is found by a second aggregate, and
-    the two are joined on the id.  Copies are expanded back from their
-    count, so a hot id or a heavily copied row never lands in one task.
-    Reasons: ``duplicate``, ``future_hire``, ``missing_required``.
+    Exact copies are counted first (one row per distinct row, map-side
+    combined); a second aggregate finds each id's survivor, and the two
+    meet in a join on the id.  A distinct row then stands for its copies:
+    the survivor keeps one (rejected later only as a future hire or for a
+    missing field) and every other copy is a ``duplicate``.  Copies are
+    expanded back from their counts at the end, so neither a hot id nor a
+    heavily copied row is ever gathered in one task.
     """
     cols = raw.columns
-    distinct = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    surv = distinct.groupBy(key).agg(F.min(_survivor_struct(raw, [key]).getField("o")).alias("__best"))
     others = [c for c in cols if c != key]
-    joined = distinct.alias("d").join(
-        surv.alias("s"), F.col(f"d.{key}").eqNullSafe(F.col(f"s.{key}")), "inner")
-    is_surv = ordering_struct(others).eqNullSafe(F.col("__best"))
-    joined = joined.select(*[F.col(f"d.{c}").alias(c) for c in cols], "__n",
-                           is_surv.alias("__surv"))
+    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
+    best = copies.groupBy(key).agg(F.min(ordering_struct(others)).alias("__best"))
+    tagged = copies.alias("c").join(best.alias("b"),
+                                    F.col(f"c.{key}").eqNullSafe(F.col(f"b.{key}")))
+    tagged = tagged.select(*[F.col(f"c.{c}").alias(c) for c in cols], "__copies",
+                           ordering_struct(others).eqNullSafe(F.col("__best")).alias("__survivor"))
+    kept = F.col("__survivor").cast("int")
     fate = (F.when(F.col("hire_date") > F.lit(as_of), "future_hire")
-             .when(_required_missing_after_cleaning(as_of), "missing_required"))
-    expanded = joined.select(*cols, F.explode(F.array(
-        F.struct(F.when(F.col("__surv"), F.lit(1)).otherwise(F.lit(0)).alias("k"),
-                 fate.alias("reason")),
-        F.struct((F.col("__n") - F.when(F.col("__surv"), 1).otherwise(0)).alias("k"),
-                 F.lit("duplicate").alias("reason")))).alias("x"))
-    expanded = expanded.where(F.col("x.k") > 0)
-    return (expanded.select(*cols, "x.reason", F.explode(F.array_repeat(F.lit(1), F.col("x.k").cast("int"))).alias("_"))
-                    .drop("_"))
+             .when(_required_missing_after_cleaning(), "missing_required"))
+    groups = F.array(
+        F.struct(kept.alias("n"), fate.alias("reason")),
+        F.struct((F.col("__copies") - kept).alias("n"), F.lit("duplicate").alias("reason")))
+    counted = tagged.select(*cols, F.inline(groups)).where(F.col("n") > 0)
+    one_per_row = F.explode(F.array_repeat(F.lit(True), F.col("n").cast("int")))
+    return counted.select(*cols, "reason", one_per_row.alias("__copy")).drop("__copy")
 
 
 def rejected_rows(raw: DataFrame, as_of: str) -> DataFrame:
