@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash import preset
-from tablewash.functions import lenient_int
+from tablewash.functions import lenient_int, normalize_email, parse_date
 from tablewash.operators.profile import stage_funnel
 from tablewash.operators.rows import ordering_struct
 
@@ -24,10 +24,11 @@ def _required_missing_after_cleaning() -> Column:
     """True when a raw row, once cleaned, lacks a required field."""
     cleaned = {
         "employee_id": lenient_int("employee_id"),
+        # proper-casing keeps every non-NULL name non-NULL
         "first_name": F.col("first_name"),
         "last_name": F.col("last_name"),
-        "hire_date": preset.R.parse_date("hire_date"),
-        "email": preset.R.normalize_email("email"),
+        "hire_date": parse_date("hire_date"),
+        "email": normalize_email("email"),
     }
     cond = F.lit(False)
     for c in preset.REQUIRED_COLUMNS:
