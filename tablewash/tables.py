@@ -33,10 +33,13 @@ def spread(df: DataFrame) -> DataFrame:
     redistributed round-robin; a large table already scans in many tasks
     and is returned unchanged, so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) plan partitions themselves
         return df
-    return df.repartition(cores)
+    return df if parts >= cores else df.repartition(cores)
 
 
 def _join(base: str, *parts: str) -> str:
@@ -74,11 +77,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     only when neither is set does it fall back to a folder under
     ``shared_dir``.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server's own checkpoint setting applies
+        return configured or ""
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or _join(shared_dir(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target

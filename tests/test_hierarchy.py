@@ -61,3 +61,52 @@ def test_tree_sizes_on_hand_built_graph(spark):
     assert got[51] == (1, 1)
     assert got[60] == (1, 1)      # itself excluded, 61 counted
     assert got[70] == (0, 0)
+
+
+def _brute_force(edges):
+    """Walk every chain step by step."""
+    depth, top, on_cycle, reports = {}, {}, {}, {n: set() for n in edges}
+    for start in edges:
+        path, node = [start], edges[start]
+        while node is not None and node not in path:
+            path.append(node)
+            node = edges[node]
+        if node is None:
+            depth[start], top[start] = len(path) - 1, path[-1]
+        else:
+            depth[start] = top[start] = None
+            if node == start:
+                on_cycle[start] = len(path)
+        for anc in path[1:]:
+            if anc != start:
+                reports[anc].add(start)
+    direct = {n: sum(1 for m, p in edges.items() if p == n and m != n) for n in edges}
+    return depth, top, on_cycle, direct, {n: len(r) for n, r in reports.items()}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_random_forest_with_cycles_matches_brute_force(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    n = 400
+    edges = {}
+    for i in range(n):
+        r = rnd.random()
+        if i == 0 or r < 0.05:
+            edges[i] = None
+        elif r < 0.08:
+            edges[i] = i                     # manages themself
+        elif r < 0.15:
+            edges[i] = rnd.randrange(n)      # may point forward: cycles and long tails
+        else:
+            edges[i] = rnd.randrange(max(0, i - 3), i)   # long chains
+    rows = [(i, m) for i, m in edges.items()]
+    g = _graph(spark, rows)
+    depth, top, on_cycle, direct, total = _brute_force(edges)
+    got = {r.employee_id: (r.depth, r.top_manager_id) for r in hierarchy.chain_to_root(g).collect()}
+    assert got == {i: (depth[i], top[i]) for i in edges}
+    got = {r.employee_id: r.cycle_length for r in hierarchy.cycles(g).collect()}
+    assert got == on_cycle
+    got = {r.employee_id: (r.direct_reports, r.total_reports)
+           for r in hierarchy.reporting_tree_sizes(g).collect()}
+    assert got == {i: (direct[i], total[i]) for i in edges}
