@@ -155,3 +155,22 @@ def reporting_tree_sizes(graph: DataFrame) -> DataFrame:
     return out.select(F.col("id").alias("employee_id"),
                       F.coalesce(F.col("direct"), F.lit(0)).cast("long").alias("direct_reports"),
                       total.cast("long").alias("total_reports"))
+
+
+def span_by_level(graph: DataFrame) -> DataFrame:
+    """Span of control per depth of the hierarchy.
+
+    Per depth (NULL for chains that loop): nodes, managers (nodes with at
+    least one direct report), direct reports of those managers, and the
+    mean span.  Direct reports are one grouped count over the graph.
+    """
+    depth = chain_to_root(graph).select(F.col("employee_id").alias("id"), "depth")
+    direct = (graph.where(F.col("mgr").isNotNull() & (F.col("mgr") != F.col("id")))
+                   .groupBy(F.col("mgr").alias("id")).agg(F.count(F.lit(1)).alias("direct")))
+    nodes = depth.join(direct, "id", "left").withColumn("direct", F.coalesce("direct", F.lit(0)))
+    g = nodes.groupBy("depth").agg(
+        F.count(F.lit(1)).alias("employees"),
+        F.count_if(F.col("direct") > 0).alias("managers"),
+        F.sum("direct").alias("direct_reports"))
+    return g.withColumn("avg_span", F.when(F.col("managers") > 0,
+                                           F.col("direct_reports") / F.col("managers")))

@@ -214,3 +214,24 @@ def clean_changes(changes: DataFrame, as_of: str) -> DataFrame:
               "department", "status", "manager_id"]
     out = cleaned.withColumns({c: F.when(~is_delete, F.col(c)) for c in record})
     return out.select(*CLEAN_FEED_COLUMNS)
+
+
+def arrival_lag(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per source and arrival date: changes, late changes and lag quantiles.
+
+    Lag is ``received_at - changed_at`` in minutes (negative when a change
+    arrives stamped in the future).  Quantiles come from mergeable
+    ``percentile_approx`` sketches, so a busy source costs one sketch per
+    map task in the shuffle.
+    """
+    d = dedupe_redeliveries(feed)
+    lag = (F.unix_micros(F.col("received_at").cast("timestamp"))
+           - F.unix_micros(F.col("changed_at").cast("timestamp"))) / F.lit(60_000_000.0)
+    g = d.groupBy("source", F.to_date("received_at").alias("received_date")).agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count_if(lag > 60).alias("late_changes"),
+        F.percentile_approx(lag, [0.5, 0.95], accuracy).alias("q"),
+        F.max(lag).alias("max_lag_minutes"))
+    return g.select("source", "received_date", "changes", "late_changes",
+                    F.col("q")[0].alias("p50_lag_minutes"), F.col("q")[1].alias("p95_lag_minutes"),
+                    "max_lag_minutes")

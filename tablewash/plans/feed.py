@@ -73,3 +73,8 @@ def approx_changed_employees_per_day(spark, data_dir, lg_k: int = 14):
     return (feed(spark, data_dir)
             .groupBy(F.to_date("changed_at").alias("change_date"))
             .agg(approx_distinct("employee_id", lg_k).alias("employees")))
+
+
+def feed_arrival_lag(spark, data_dir):
+    """How late changes arrive, per source and day, to size stream lateness."""
+    return history.arrival_lag(feed(spark, data_dir))

@@ -21,3 +21,7 @@ def manager_cycles(spark, data_dir):
 
 def reporting_tree_size(spark, data_dir):
     return hierarchy.reporting_tree_sizes(_graph(spark, data_dir))
+
+
+def manager_span_by_level(spark, data_dir):
+    return hierarchy.span_by_level(_graph(spark, data_dir))

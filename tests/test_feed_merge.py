@@ -155,3 +155,24 @@ def test_imputation_on_loaded_target_is_no_worse_than_mean(spark):
     assert out.count() == spark.read.parquet(f"{data_dir}/employees_loaded.parquet") \
         .where("salary IS NULL").count()
     assert out.where("predicted_salary IS NULL").count() == 0
+
+
+def test_arrival_lag_matches_exact_figures(spark):
+    import math
+    data_dir = os.path.join(data_root(), "sf0.01")
+    got = {(r.source, r.received_date): r for r in feed.feed_arrival_lag(spark, data_dir).collect()}
+    rows = spark.read.parquet(f"{data_dir}/employee_feed.parquet").dropDuplicates(["change_id"]).collect()
+    groups = {}
+    for r in rows:
+        lag = (r.received_at - r.changed_at).total_seconds() / 60
+        groups.setdefault((r.source, r.received_at.date()), []).append(lag)
+    assert got.keys() == groups.keys()
+    for k, lags in groups.items():
+        g = got[k]
+        lags.sort()
+        n = len(lags)
+        assert g.changes == n and g.late_changes == sum(1 for x in lags if x > 60)
+        assert abs(g.max_lag_minutes - lags[-1]) < 1e-6
+        for q, v in [(0.5, g.p50_lag_minutes), (0.95, g.p95_lag_minutes)]:
+            ranks = [i + 1 for i, x in enumerate(lags) if abs(x - v) < 1e-6]
+            assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= math.ceil(0.01 * n) + 1

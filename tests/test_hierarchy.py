@@ -110,3 +110,12 @@ def test_random_forest_with_cycles_matches_brute_force(spark, seed):
     got = {r.employee_id: (r.direct_reports, r.total_reports)
            for r in hierarchy.reporting_tree_sizes(g).collect()}
     assert got == {i: (direct[i], total[i]) for i in edges}
+
+
+def test_span_by_level_on_hand_built_graph(spark):
+    got = {r.depth: (r.employees, r.managers, r.direct_reports)
+           for r in hierarchy.span_by_level(_graph(spark, ROWS)).collect()}
+    assert got[0] == (2, 1, 2)          # 1 (reports 2 and 80) and 70
+    assert got[1] == (2, 1, 1)          # 2 (reports 3) and 80
+    assert got[39] == (1, 0, 0)         # 40
+    assert got[None] == (7, 5, 6)       # 50..54, 60, 61 loop; managers 51..54 and 60
