@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewash import preset
 from tablewash.functions import lenient_int, normalize_email, parse_date
-from tablewash.operators.profile import stage_funnel
+from tablewash.operators.profile import funnel_rows
 from tablewash.operators.rows import ordering_struct
 
 
@@ -55,7 +55,7 @@ def cleaning_funnel(raw: DataFrame, as_of: str, key: str = "employee_id") -> Dat
         F.count_if(~F.coalesce(future, F.lit(False))
                    & _required_missing_after_cleaning()).alias("missing"))
     total = F.coalesce(F.col("raw_rows"), F.lit(0))
-    rows = stage_funnel(total, [("dedupe", total - F.col("groups")),
+    rows = funnel_rows(total, [("dedupe", total - F.col("groups")),
                                 ("future_hire", F.col("future")),
                                 ("required", F.col("missing"))])
     return counts.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

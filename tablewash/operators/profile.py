@@ -101,8 +101,8 @@ def defect_census(raw: DataFrame, as_of: str) -> DataFrame:
         "missing_address", "invalid_emails")
 
 
-def stage_funnel(total: Column, removed: Sequence[tuple[str, Column]]) -> list[Column]:
-    """Helper for funnel reports: builds the ``(step, stage, removed, remaining)`` rows.
+def funnel_rows(total: Column, removed: Sequence[tuple[str, Column]]) -> list[Column]:
+    """The ``(step, stage, removed, remaining)`` rows of a funnel report.
 
     ``total`` is the raw row count and ``removed`` the ordered stages with
     the rows each removes; returns struct columns to explode over one row.
