@@ -225,8 +225,8 @@ def arrival_lag(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
     map task in the shuffle.
     """
     d = dedupe_redeliveries(feed)
-    lag = (F.unix_micros(F.col("received_at").cast("timestamp"))
-           - F.unix_micros(F.col("changed_at").cast("timestamp"))) / F.lit(60_000_000.0)
+    lag = F.timestamp_diff("MICROSECOND", F.col("changed_at"), F.col("received_at")) \
+        / F.lit(60_000_000.0)
     g = d.groupBy("source", F.to_date("received_at").alias("received_date")).agg(
         F.count(F.lit(1)).alias("changes"),
         F.count_if(lag > 60).alias("late_changes"),
