@@ -157,3 +157,31 @@ def change_summary(source: DataFrame, target: DataFrame, key: str,
         F.count_if(F.col("sides") == 2).alias("gone_ids"),
         F.count_if((F.col("sides") == 3) & (F.col("one_sided") > 0)).alias("changed_ids"),
         F.count_if((F.col("sides") == 3) & (F.col("one_sided") == 0)).alias("same_ids"))
+
+
+def change_details(source: DataFrame, target: DataFrame, key: str,
+                   compare: Sequence[str]) -> DataFrame:
+    """Per id on both sides, the compared columns whose values differ.
+
+    Each side is reduced to its distinct rows per id (one aggregate each,
+    map-side combined) and the two meet in one join on the id.  An id with
+    several distinct rows on a side is reported as ``ambiguous`` with no
+    column list, since there is no single pair of rows to compare.  Ids
+    whose rows are equal (NULL equal to NULL) are absent.
+    """
+    cols = [c for c in compare if c != key]
+
+    def one_side(df: DataFrame, tag: str) -> DataFrame:
+        d = df.where(F.col(key).isNotNull()).select(key, *cols).distinct()
+        return d.groupBy(key).agg(F.count(F.lit(1)).alias(f"{tag}_versions"),
+                                  F.min(F.struct(*[F.col(c) for c in cols])).alias(tag))
+
+    both = one_side(source, "src").join(one_side(target, "tgt"), key)
+    single = (F.col("src_versions") == 1) & (F.col("tgt_versions") == 1)
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(f"src.{c}").eqNullSafe(F.col(f"tgt.{c}")), F.lit(c)) for c in cols]))
+    out = both.select(key, (~single).alias("ambiguous"),
+                      F.when(single, differing).alias("changed_columns"),
+                      F.col("src_versions").cast("long").alias("source_versions"),
+                      F.col("tgt_versions").cast("long").alias("target_versions"))
+    return out.where(F.col("ambiguous") | (F.size("changed_columns") > 0))

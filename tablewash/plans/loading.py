@@ -206,3 +206,15 @@ def clean_and_load_csv_files(spark: SparkSession, path: str, location: str,
     """The same job over CSV files on storage, read with the declared schema."""
     return clean_and_load(spark, csv_io.read_raw_csv(spark, path, preset.RAW_SCHEMA), location,
                           as_of)
+
+
+def employee_snapshot_diff(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """For ids in both the fresh clean extract and the loaded target: what changed.
+
+    Compares the 18 shared columns (age and tenure excluded, as they move
+    with the run date), for change review before an upsert.
+    """
+    compare = [c for c in preset.CLEAN_COLUMNS if c not in ("age", "tenure_years")]
+    return clean_ops.change_details(clean_rows(spark, data_dir, as_of),
+                                    read_table(spark, data_dir, "employees_loaded"),
+                                    "employee_id", compare)

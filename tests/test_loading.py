@@ -188,3 +188,27 @@ def test_read_target_table_is_whole_table(spark, data_dir):
     assert [f.name for f in got.schema.fields] == preset.TARGET_COLUMNS
     assert multiset(got) == multiset(spark.read.parquet(f"{data_dir}/employees_loaded.parquet")
                                      .select(*preset.TARGET_COLUMNS))
+
+
+def test_snapshot_diff_matches_brute_force(spark, data_dir):
+    out = {r.employee_id: r for r in loading.employee_snapshot_diff(spark, data_dir).collect()}
+    cols = [c for c in preset.CLEAN_COLUMNS if c not in ("age", "tenure_years")]
+
+    def sets(df):
+        res = {}
+        for r in df.select(*cols).collect():
+            if r.employee_id is not None:
+                res.setdefault(r.employee_id, set()).add(tuple(r))
+        return res
+    s = sets(cleaning.clean_employees(spark, data_dir))
+    t = sets(spark.read.parquet(f"{data_dir}/employees_loaded.parquet"))
+    want = {}
+    for k in s.keys() & t.keys():
+        if len(s[k]) > 1 or len(t[k]) > 1:
+            want[k] = (True, None)
+        else:
+            a, b = next(iter(s[k])), next(iter(t[k]))
+            diff = [c for c, x, y in zip(cols, a, b) if x != y and c != "employee_id"]
+            if diff:
+                want[k] = (False, diff)
+    assert {k: (r.ambiguous, r.changed_columns) for k, r in out.items()} == want
