@@ -41,15 +41,17 @@ def distribution(df: DataFrame, col: str, null_label: str | None = None,
 
     With ``null_label`` the NULL group is shown as that text.  With ``pct``
     the share of all rows is added, half up to one decimal; the total is a
-    one-row sum over the grouped rows (the grouping's shuffle is reused),
-    broadcast to them, so no step gathers rows into one partition.
+    one-row sum over the grouped rows, broadcast to them, so no step
+    gathers rows into one partition.
     """
     key = F.col(col) if null_label is None else F.coalesce(F.col(col), F.lit(null_label))
     grouped = df.groupBy(key.alias(col)).agg(F.count(F.lit(1)).alias("count"))
     if pct:
-        total = grouped.agg(F.sum("count").alias("__total"))
-        grouped = grouped.crossJoin(F.broadcast(total)).withColumn(
-            "pct", pct_half_up(F.col("count"), F.col("__total"))).drop("__total")
+        # a single-row total, matched to every group on a constant key
+        total = grouped.agg(F.sum("count").alias("__total")).withColumn("__one", F.lit(1))
+        grouped = (grouped.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
+                          .withColumn("pct", pct_half_up(F.col("count"), F.col("__total")))
+                          .drop("__one", "__total"))
     return grouped.orderBy(F.col("count").desc(), F.col(col).asc_nulls_last())
 
 

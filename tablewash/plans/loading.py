@@ -41,10 +41,15 @@ def replace_target_table(spark: SparkSession, data_dir: str, as_of: str = DEFAUL
 
 
 def verify_load(expected: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Rows written against rows read back, and whether they match."""
-    e = expected.agg(F.count(F.lit(1)).alias("expected"))
-    got = loaded.agg(F.count(F.lit(1)).alias("loaded"))
-    return e.crossJoin(got).withColumn("matches", F.col("expected") == F.col("loaded"))
+    """Rows written against rows read back, and whether they match.
+
+    Both counts come from one aggregate over the two frames tagged by side.
+    """
+    sides = (expected.select(F.lit(1).alias("e"), F.lit(0).alias("l"))
+             .unionByName(loaded.select(F.lit(0).alias("e"), F.lit(1).alias("l"))))
+    counts = sides.agg(F.coalesce(F.sum("e"), F.lit(0)).cast("long").alias("expected"),
+                       F.coalesce(F.sum("l"), F.lit(0)).cast("long").alias("loaded"))
+    return counts.withColumn("matches", F.col("expected") == F.col("loaded"))
 
 
 def verify_load_count(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,

@@ -212,3 +212,11 @@ def test_snapshot_diff_matches_brute_force(spark, data_dir):
             if diff:
                 want[k] = (False, diff)
     assert {k: (r.ambiguous, r.changed_columns) for k, r in out.items()} == want
+
+
+def test_verify_load_counts_both_sides(spark):
+    a = spark.range(5)
+    row = loading.verify_load(a, a.where("id < 3")).collect()[0]
+    assert (row.expected, row.loaded, row.matches) == (5, 3, False)
+    row = loading.verify_load(a.where("id < 0"), a.where("id < 0")).collect()[0]
+    assert (row.expected, row.loaded, row.matches) == (0, 0, True)
