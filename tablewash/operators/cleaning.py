@@ -185,3 +185,84 @@ def change_details(source: DataFrame, target: DataFrame, key: str,
                       F.col("src_versions").cast("long").alias("source_versions"),
                       F.col("tgt_versions").cast("long").alias("target_versions"))
     return out.where(F.col("ambiguous") | (F.size("changed_columns") > 0))
+
+
+def stage_for_load(raw: DataFrame, as_of: str, key: str = "employee_id") -> DataFrame:
+    """Survivors of the cleaning job, cleaned, with what every report needs.
+
+    Raw rows are grouped by id once (map-side combined): each group keeps
+    its survivor, its row count (``__n``) and its count of missing values
+    per raw column (``__m<i>``).  The survivors are cleaned and carry their
+    stage flags: ``__future`` (removed as a future hire), ``__bad_email``
+    (raw email fails the pattern) and ``__kept`` (loaded).  Clean rows are
+    ``__kept`` rows; ``load_report_row`` turns the frame into all side
+    reports in one aggregate.  Materialise it when both are used.
+    """
+    from tablewash.functions.text import EMAIL_PATTERN
+    from tablewash.operators.profile import is_missing
+
+    cols = raw.columns
+    others = [c for c in cols if c != key]
+    missing_counts = [F.count_if(is_missing(raw, c)).alias(f"__m{i}") for i, c in enumerate(cols)]
+    groups = raw.groupBy(key).agg(F.count(F.lit(1)).alias("__n"),
+                                  F.min(_survivor_struct(raw, [key])).alias("__w"),
+                                  *missing_counts)
+    survivors = groups.select(key, *[F.col(f"__w.p.{c}").alias(c) for c in others],
+                              "__n", *[f"__m{i}" for i in range(len(cols))])
+    survivors = survivors.withColumns({
+        "__future": F.coalesce(F.col("hire_date") > F.lit(as_of), F.lit(False)),
+        "__bad_email": ~F.coalesce(F.col("email").rlike(EMAIL_PATTERN), F.lit(False)),
+    })
+    extra = ["__n", "__future", "__bad_email"] + [f"__m{i}" for i in range(len(cols))]
+    staged = preset.clean_columns(survivors, as_of, keep=extra)
+    return staged.withColumn("__kept", ~F.col("__future")
+                             & ~missing_any_of(preset.REQUIRED_COLUMNS))
+
+
+def load_report_row(staged: DataFrame, raw_width: int = len(preset.RAW_COLUMNS)) -> DataFrame:
+    """One row holding the counts behind every side report of a load."""
+    from tablewash.operators.profile import is_missing
+
+    kept = F.col("__kept")
+    return staged.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).alias("raw_rows"),
+        F.count(F.lit(1)).alias("groups"),
+        F.count_if(F.col("__future")).alias("future"),
+        F.count_if(~F.col("__future") & ~kept).alias("missing"),
+        F.count_if(~F.col("__future") & F.col("__bad_email")).alias("invalid_emails"),
+        *[F.coalesce(F.sum(f"__m{i}"), F.lit(0)).alias(f"raw_m{i}") for i in range(raw_width)],
+        *[F.count_if(kept & is_missing(staged, c)).alias(f"clean_m{i}")
+          for i, c in enumerate(preset.CLEAN_COLUMNS)])
+
+
+def missing_any_of(cols: Sequence[str]) -> Column:
+    cond = F.lit(False)
+    for c in cols:
+        cond = cond | F.col(c).isNull()
+    return cond
+
+
+def reports_from_row(reports: DataFrame, raw_cols: Sequence[str]) -> dict[str, DataFrame]:
+    """Split the one-row report aggregate into the job's report tables."""
+    from tablewash.operators.profile import pct_half_up
+
+    total = F.col("raw_rows")
+    funnel = reports.select(F.explode(F.array(*funnel_rows(
+        total, [("dedupe", total - F.col("groups")), ("future_hire", F.col("future")),
+                ("required", F.col("missing"))]))).alias("r")).select("r.*")
+    clean_total = total - (total - F.col("groups")) - F.col("future") - F.col("missing")
+
+    def profile(prefix: str, names: Sequence[str], whole) -> DataFrame:
+        long = reports.select(whole.alias("total"), F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"{prefix}{i}").alias("missing"))
+            for i, c in enumerate(names)])).alias("x"))
+        return long.select("x.column_name", "x.missing", F.col("total").cast("long"),
+                           pct_half_up(F.col("x.missing"), F.col("total")).alias("pct")) \
+                   .where(F.col("missing") > 0)
+
+    return {
+        "funnel": funnel,
+        "invalid_emails": reports.select(F.col("invalid_emails")),
+        "profile_raw": profile("raw_m", raw_cols, total),
+        "profile_clean": profile("clean_m", preset.CLEAN_COLUMNS, clean_total),
+    }

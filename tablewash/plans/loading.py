@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewash import DEFAULT_AS_OF, DEFAULT_LOADED_AT, preset
 from tablewash.operators import cleaning as clean_ops
-from tablewash.operators import constraints, merge, profile, rows
+from tablewash.operators import constraints, merge
 from tablewash.plans.cleaning import clean_rows, raw_employees
 from tablewash.sources import csv as csv_io
 from tablewash.sources import target as target_io
@@ -172,22 +172,21 @@ def clean_and_load(spark: SparkSession, records: DataFrame, location: str,
                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Clean raw text records, replace the target at ``location``, confirm the load.
 
-    ``records`` holds the 15 raw text columns from any source.  They are
-    checkpointed once so every report and the load share one parse.  Side
-    reports are written next to the target: raw and clean missing-value
-    profiles, the stage funnel, the invalid-email count and the load check
-    (rows written, observed during the write, against rows read back).
+    ``records`` holds the 15 raw text columns from any source.  Raw rows
+    are shuffled once, by id: the survivors with their per-group counts
+    are materialised, one aggregate over them gives every side report
+    (raw and clean missing-value profiles, stage funnel, invalid-email
+    count), and the clean rows are a filter of the same frame.  Reports
+    are written next to the target, as is the load check (rows written,
+    observed in the write's final stage, against rows read back).
     Returns the target as read back.  Rerunning replaces everything, so a
     run stopped part-way is repaired by running it again.
     """
-    records = materialize(records.select(*preset.RAW_COLUMNS))
-    clean = preset.clean_employees(records, as_of)
-    target_io.replace_table(profile.profile_missing(records), location + "_report_profile_raw")
-    target_io.replace_table(clean_ops.cleaning_funnel(records, as_of), location + "_report_funnel")
-    kept = rows.drop_future(rows.dedupe(records, ["employee_id"]), "hire_date", as_of)
-    target_io.replace_table(profile.count_invalid(kept, "email"),
-                            location + "_report_invalid_emails")
-    target_io.replace_table(profile.profile_missing(clean), location + "_report_profile_clean")
+    staged = materialize(clean_ops.stage_for_load(records.select(*preset.RAW_COLUMNS), as_of))
+    clean = staged.where(F.col("__kept")).select(*preset.CLEAN_COLUMNS)
+    reports = clean_ops.load_report_row(staged)
+    for name, table in clean_ops.reports_from_row(reports, preset.RAW_COLUMNS).items():
+        target_io.replace_table(table, f"{location}_report_{name}")
     obs = Observation("loaded_rows")
     target_io.replace_table(clean.observe(obs, F.count(F.lit(1)).alias("rows")), location)
     back = target_io.read_back(spark, location, preset.CLEAN_FIELDS)

@@ -220,3 +220,25 @@ def test_verify_load_counts_both_sides(spark):
     assert (row.expected, row.loaded, row.matches) == (5, 3, False)
     row = loading.verify_load(a.where("id < 0"), a.where("id < 0")).collect()[0]
     assert (row.expected, row.loaded, row.matches) == (0, 0, True)
+
+
+def test_load_side_reports_equal_the_standalone_reports(spark, data_dir, scratch_dir):
+    from tablewash.operators import profile
+    from tablewash.operators import rows as row_ops
+    loc = os.path.join(scratch_dir, "target")
+    back = loading.clean_and_load_employees(spark, data_dir, location=loc)
+    records = loading.read_employee_csv(spark, data_dir).drop("file_name")
+    clean = preset.clean_employees(records)
+    assert multiset(back) == multiset(clean)
+
+    def read(name):
+        return multiset(spark.read.parquet(f"{loc}_report_{name}"))
+    assert read("profile_raw") == multiset(profile.profile_missing(records))
+    assert read("profile_clean") == multiset(profile.profile_missing(clean))
+    assert read("funnel") == multiset(clean_ops.cleaning_funnel(records, "2026-01-01"))
+    kept = row_ops.drop_future(row_ops.dedupe(records, ["employee_id"]), "hire_date", "2026-01-01")
+    assert read("invalid_emails") == multiset(profile.count_invalid(kept, "email"))
+    check = spark.read.parquet(f"{loc}_report_load_check").collect()[0]
+    assert check.matches and check.loaded == back.count()
+    funnel = {r.stage: r for r in spark.read.parquet(f"{loc}_report_funnel").collect()}
+    assert funnel["raw"].remaining == sum(r.removed for r in funnel.values()) + back.count()
