@@ -184,7 +184,8 @@ def clean_and_load(spark: SparkSession, records: DataFrame, location: str,
     """
     staged = materialize(clean_ops.stage_for_load(records.select(*preset.RAW_COLUMNS), as_of))
     clean = staged.where(F.col("__kept")).select(*preset.CLEAN_COLUMNS)
-    reports = clean_ops.load_report_row(staged)
+    # one row; computed once, then split into the report tables
+    reports = materialize(clean_ops.load_report_row(staged))
     for name, table in clean_ops.reports_from_row(reports, preset.RAW_COLUMNS).items():
         target_io.replace_table(table, f"{location}_report_{name}")
     obs = Observation("loaded_rows")
