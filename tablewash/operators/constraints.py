@@ -132,3 +132,53 @@ def check_unique_text(df: DataFrame, col: str) -> DataFrame:
     return exact.agg(F.count_if(F.col("n") > 1).alias("violations")).select(
         F.lit("unique").alias("rule"), F.lit(col).alias("column_name"),
         F.col("violations").cast("long"))
+
+
+def constraint_gate(df: DataFrame, key: Sequence[str], unique: Sequence[str],
+                    not_null: Sequence[str], limits: Mapping[str, int]):
+    """All four rule checks with their offending rows, in few passes.
+
+    Key and unique-value counts are computed once each (map-side combined)
+    and serve both the report and the offender listing; the not-null and
+    width checks share one aggregate for the report and one tagging pass
+    for the offenders.  Returns ``(report, offenders)``; ``offenders`` has
+    the input columns plus ``rule`` and ``column_name``.
+    """
+    from tablewash.tables import materialize
+
+    key, unique = list(key), list(unique)
+    key_counts = materialize(df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")))
+    uniq_counts = materialize(df.where(~_any_null(unique)).groupBy(*unique)
+                              .agg(F.count(F.lit(1)).alias("__n")))
+    bad_key = key_counts.where(_any_null(key) | (F.col("__n") > 1)).select(*key)
+    bad_uniq = uniq_counts.where(F.col("__n") > 1).select(*unique)
+    cond = None
+    for c in key:
+        e = df[c].eqNullSafe(bad_key[c])
+        cond = e if cond is None else cond & e
+    pk_rows = df.join(bad_key, cond, "left_semi").withColumns(
+        {"rule": F.lit("primary_key"), "column_name": F.lit(",".join(key))})
+    uq_rows = df.join(bad_uniq, unique, "left_semi").withColumns(
+        {"rule": F.lit("unique"), "column_name": F.lit(",".join(unique))})
+    checks = ([("not_null", c, F.col(c).isNull()) for c in not_null]
+              + [("max_width", c, F.char_length(F.col(c)) > n) for c, n in limits.items()])
+    tags = F.array_compact(F.array(*[
+        F.when(bad, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+        for rule, c, bad in checks]))
+    cell_rows = (df.withColumn("__bad", tags).where(F.size("__bad") > 0)
+                   .withColumn("__b", F.explode("__bad"))
+                   .select(*df.columns, "__b.rule", "__b.column_name"))
+    offenders = pk_rows.unionByName(uq_rows).unionByName(cell_rows)
+
+    counts = df.agg(*[F.count_if(bad).alias(f"v{i}") for i, (_, _, bad) in enumerate(checks)])
+    cell_report = counts.select(F.explode(F.array(*[
+        F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name"),
+                 F.col(f"v{i}").cast("long").alias("violations"))
+        for i, (rule, c, _) in enumerate(checks)])).alias("r")).select("r.*")
+    pk_report = key_counts.agg(F.count_if(_any_null(key) | (F.col("__n") > 1)).alias("v")).select(
+        F.lit("primary_key").alias("rule"), F.lit(",".join(key)).alias("column_name"),
+        F.col("v").cast("long").alias("violations"))
+    uq_report = uniq_counts.agg(F.count_if(F.col("__n") > 1).alias("v")).select(
+        F.lit("unique").alias("rule"), F.lit(",".join(unique)).alias("column_name"),
+        F.col("v").cast("long").alias("violations"))
+    return pk_report.unionByName(uq_report).unionByName(cell_report), offenders

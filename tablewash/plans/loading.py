@@ -109,21 +109,15 @@ def preload_constraint_gate(spark: SparkSession, data_dir: str, as_of: str = DEF
     """Check the clean rows against the target's rules before loading.
 
     Writes the offending rows, tagged with the rule and column they break,
-    next to the target; returns the report.  The clean rows are computed
-    once and checkpointed, since four checks and four offender scans read
-    them.
+    next to the target and returns the report; no row is dropped.  The
+    clean rows are computed once, since both outputs read them.
     """
     clean = materialize(clean_rows(spark, data_dir, as_of))
     loc = location or output_location(spark, "employees_rejected_by_rules", data_dir)
-    offenders = (constraints.primary_key_offenders(clean, ["employee_id"])
-                 .unionByName(constraints.unique_offenders(clean, ["email"]))
-                 .unionByName(constraints.not_null_offenders(clean, preset.NOT_NULL_COLUMNS))
-                 .unionByName(constraints.width_offenders(clean, preset.WIDTH_LIMITS)))
+    report, offenders = constraints.constraint_gate(
+        clean, ["employee_id"], ["email"], preset.NOT_NULL_COLUMNS, preset.WIDTH_LIMITS)
     target_io.replace_table(offenders, loc)
-    return (constraints.check_primary_key(clean, ["employee_id"])
-            .unionByName(constraints.check_unique(clean, ["email"]))
-            .unionByName(constraints.check_not_null(clean, preset.NOT_NULL_COLUMNS))
-            .unionByName(constraints.check_widths(clean, preset.WIDTH_LIMITS)))
+    return report
 
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,

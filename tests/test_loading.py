@@ -242,3 +242,19 @@ def test_load_side_reports_equal_the_standalone_reports(spark, data_dir, scratch
     assert check.matches and check.loaded == back.count()
     funnel = {r.stage: r for r in spark.read.parquet(f"{loc}_report_funnel").collect()}
     assert funnel["raw"].remaining == sum(r.removed for r in funnel.values()) + back.count()
+
+
+def test_gate_offenders_agree_with_report(spark, data_dir, scratch_dir):
+    loc = os.path.join(scratch_dir, "gate")
+    report = {(r.rule, r.column_name): r.violations for r in
+              loading.preload_constraint_gate(spark, data_dir, location=loc).collect()}
+    off = spark.read.parquet(loc)
+    for (rule, col), n in report.items():
+        mine = off.where((F.col("rule") == rule) & (F.col("column_name") == col))
+        if rule == "primary_key":
+            got = mine.select("employee_id").distinct().count()
+        elif rule == "unique":
+            got = mine.select("email").distinct().count()
+        else:
+            got = mine.count()
+        assert got == n, (rule, col)
