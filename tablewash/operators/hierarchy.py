@@ -74,40 +74,34 @@ def chain_to_root(graph: DataFrame) -> DataFrame:
 def cycle_members(graph: DataFrame) -> DataFrame:
     """Nodes on a management cycle, with the cycle's smallest id as label.
 
-    Only nodes whose chain never ends are examined.  Their images under
-    2**k steps form shrinking sets; once a round leaves the set's size
-    unchanged the set maps onto itself, so it is exactly the cycle nodes.
-    Labels then spread as the minimum over 2**k steps until stable.
+    Only nodes whose chain never ends are examined.  One doubling loop
+    tracks, for each such node, its ancestor 2**k steps up and the smallest
+    id within those steps.  The ancestors form shrinking sets; once a round
+    leaves the set's size unchanged it maps onto itself, so it is exactly
+    the cycle nodes.  Labels are final once a round changes none; on a
+    cycle the window then spans the whole cycle, so its label is the
+    cycle's smallest id.
     """
     depth = chain_to_root(graph)
     loose = graph.join(depth.where(F.col("depth").isNull())
                        .select(F.col("employee_id").alias("id")), "id", "left_semi")
-    jump = _cp(loose.select("id", F.col("mgr").alias("p")))
-    image = jump.select(F.col("p").alias("id")).distinct()
-    size = image.count()
-    for _ in range(MAX_ROUNDS):
-        nxt = jump.alias("a").join(jump.alias("b"), F.col("a.p") == F.col("b.id")) \
-                  .select(F.col("a.id").alias("id"), F.col("b.p").alias("p"))
-        jump = _cp(nxt)
-        image = jump.select(F.col("p").alias("id")).distinct()
-        new_size = image.count()
-        if new_size == size:
-            break
-        size = new_size
-    on_cycle = _cp(graph.join(image, "id", "left_semi"))
-    state = _cp(on_cycle.select("id", F.col("mgr").alias("p"),
-                                F.least("id", "mgr").alias("lab")))
+    state = _cp(loose.select("id", F.col("mgr").alias("p"), F.least("id", "mgr").alias("lab")))
+    size = state.select("p").distinct().count()
     for _ in range(MAX_ROUNDS):
         nxt = state.alias("a").join(state.alias("b"), F.col("a.p") == F.col("b.id")).select(
             F.col("a.id").alias("id"), F.col("b.p").alias("p"),
             F.least(F.col("a.lab"), F.col("b.lab")).alias("lab"),
             (F.col("b.lab") < F.col("a.lab")).alias("changed"))
         nxt = _cp(nxt)
-        changed = nxt.where("changed").count()
+        stats = nxt.agg(F.count_distinct("p").alias("size"),
+                        F.count_if("changed").alias("changed")).collect()[0]
         state = nxt.drop("changed")
-        if changed == 0:
+        if stats["size"] == size and stats["changed"] == 0:
             break
-    return state.select(F.col("id").alias("employee_id"), F.col("lab").alias("cycle_id"))
+        size = stats["size"]
+    image = state.select(F.col("p").alias("id")).distinct()
+    members = state.join(image, "id", "left_semi")
+    return members.select(F.col("id").alias("employee_id"), F.col("lab").alias("cycle_id"))
 
 
 def cycles(graph: DataFrame) -> DataFrame:
