@@ -59,7 +59,7 @@ def verify_load_count(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_A
     The written count is observed during the write itself, so the clean
     rows are computed once.
     """
-    loc = location or output_location(spark, "employees_target", data_dir)
+    loc = location or output_location(spark, "employees_target_verified", data_dir)
     clean = clean_rows(spark, data_dir, as_of)
     obs = Observation("written")
     target_io.replace_table(clean.observe(obs, F.count(F.lit(1)).alias("rows")), loc)
