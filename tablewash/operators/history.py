@@ -235,3 +235,32 @@ def arrival_lag(feed: DataFrame, accuracy: int = 10000) -> DataFrame:
     return g.select("source", "received_date", "changes", "late_changes",
                     F.col("q")[0].alias("p50_lag_minutes"), F.col("q")[1].alias("p95_lag_minutes"),
                     "max_lag_minutes")
+
+
+def monthly_headcount(versions: DataFrame) -> DataFrame:
+    """Active employees per department at the start of every month.
+
+    Each Active version is expanded into the month starts it covers
+    (``valid_from <= month < valid_to``), so the work is proportional to
+    versions times months covered, never to pairs of rows.  Open versions
+    run to the month of the latest change in the history, a one-row
+    aggregate joined on a constant key.  Equals ``headcount_at`` at each
+    month start.
+    """
+    horizon = versions.agg(F.trunc(F.max("valid_from").cast("date"), "month").alias("__end")) \
+                      .withColumn("__one", F.lit(1))
+    active = versions.where(F.col("status") == "Active").withColumn("__one", F.lit(1)) \
+                     .join(F.broadcast(horizon), "__one")
+    # first month start at or after valid_from; last one before valid_to
+    first = F.trunc(F.col("valid_from").cast("date"), "month")
+    first = F.when(first.cast("timestamp_ntz") < F.col("valid_from"), F.add_months(first, 1)) \
+             .otherwise(first)
+    last = F.least(F.col("__end"), F.coalesce(F.trunc(F.col("valid_to").cast("date"), "month"),
+                                              F.col("__end")))
+    months = F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))) \
+              .otherwise(F.array().cast("array<date>"))
+    covered = active.select("employee_id", "department", "valid_to",
+                            F.explode(months).alias("month"))
+    covered = covered.where(F.col("valid_to").isNull()
+                            | (F.col("month").cast("timestamp_ntz") < F.col("valid_to")))
+    return covered.groupBy("month", "department").agg(F.count(F.lit(1)).alias("active"))

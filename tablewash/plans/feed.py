@@ -78,3 +78,8 @@ def approx_changed_employees_per_day(spark, data_dir, lg_k: int = 14):
 def feed_arrival_lag(spark, data_dir):
     """How late changes arrive, per source and day, to size stream lateness."""
     return history.arrival_lag(feed(spark, data_dir))
+
+
+def headcount_by_department_monthly(spark, data_dir):
+    """Active headcount per department at each month start, from the version history."""
+    return history.monthly_headcount(history.history_versions(feed(spark, data_dir)))

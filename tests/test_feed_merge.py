@@ -176,3 +176,16 @@ def test_arrival_lag_matches_exact_figures(spark):
         for q, v in [(0.5, g.p50_lag_minutes), (0.95, g.p95_lag_minutes)]:
             ranks = [i + 1 for i, x in enumerate(lags) if abs(x - v) < 1e-6]
             assert ranks and min(abs(r - math.ceil(q * n)) for r in ranks) <= math.ceil(0.01 * n) + 1
+
+
+def test_monthly_headcount_equals_point_in_time_headcount(spark):
+    data_dir = os.path.join(data_root(), "sf0.01")
+    versions = history.history_versions(spark.read.parquet(f"{data_dir}/employee_feed.parquet"))
+    monthly = history.monthly_headcount(versions)
+    months = sorted({r.month for r in monthly.select("month").distinct().collect()})
+    assert len(months) > 12
+    for m in [months[0], months[len(months) // 2], months[-1]]:
+        got = {r.department: r.active for r in monthly.where(F.col("month") == m).collect()}
+        want = {r.department: r.active for r in
+                history.headcount_at(versions, f"{m.isoformat()} 00:00:00").collect()}
+        assert got == want, m
