@@ -1,6 +1,16 @@
 """Reference SQL (DuckDB dialect) for the jobs in ``feed``."""
 
-from tablewash.plans.cleaning_sql import _BAND, _DATE, _DEPT, _EMAIL, _INT, _MONEY, _STATUS, rule
+from tablewash.plans.cleaning_sql import (
+    _BAND,
+    _DATE,
+    _DEPT,
+    _EMAIL,
+    _INT,
+    _MONEY,
+    _PROPER,
+    _STATUS,
+    rule,
+)
 
 _DISTINCT = "(SELECT DISTINCT ON (change_id) * FROM employee_feed)"
 
@@ -83,3 +93,26 @@ APPROX_CHANGED_EMPLOYEES_PER_DAY_EXACT_SQL = """
 SELECT changed_at::DATE AS change_date, count(DISTINCT employee_id) AS employees
 FROM employee_feed GROUP BY 1
 """
+
+_KEEP = "CASE WHEN lower(op) = 'delete' THEN NULL ELSE {0} END"
+
+CLEAN_FEED_CHANGES_SQL = f"""
+SELECT change_id, lower(op) AS op, source, changed_at, received_at,
+       {rule(_INT, 'employee_id')} AS employee_id,
+       {_KEEP.format(rule(_PROPER, 'first_name'))} AS first_name,
+       {_KEEP.format(rule(_PROPER, 'last_name'))} AS last_name,
+       {_KEEP.format(rule(_EMAIL, 'email'))} AS email,
+       {_KEEP.format(rule(_DATE, 'hire_date'))} AS hire_date,
+       {_KEEP.format(rule(_MONEY, 'salary'))} AS salary,
+       {_KEEP.format(rule(_BAND, rule(_MONEY, 'salary')))} AS salary_band,
+       {_KEEP.format(rule(_DEPT, 'department'))} AS department,
+       {_KEEP.format(rule(_STATUS, 'status'))} AS status,
+       {_KEEP.format(rule(_INT, 'manager_id'))} AS manager_id
+FROM {_DISTINCT}
+"""
+
+CHANGES_PER_HOUR_SQL = f"""
+SELECT source, date_trunc('hour', changed_at) AS window_start,
+       date_trunc('hour', changed_at) + INTERVAL 1 HOUR AS window_end, count(*) AS changes
+FROM {_DISTINCT} GROUP BY 1, 2
+"""

@@ -25,3 +25,21 @@ CASES = [
 def test_matches_reference_sql(spark, folder, job, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clean_feed_changes_match_reference_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(J.clean_feed_changes(spark, data_dir), duck(data_dir), S.CLEAN_FEED_CHANGES_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hourly_counts_sql_states_the_batch_result(spark, folder):
+    from pyspark.sql import functions as F
+    data_dir = os.path.join(data_root(), folder)
+    d = J.dedupe_feed_redeliveries(spark, data_dir)
+    batch = (d.groupBy("source", F.window("changed_at", "1 hour").alias("w"))
+              .agg(F.count("*").alias("changes"))
+              .select("source", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                      F.col("w.end").cast("timestamp_ntz").alias("window_end"), "changes"))
+    assert_same(batch, duck(data_dir), S.CHANGES_PER_HOUR_SQL)
