@@ -116,3 +116,46 @@ SELECT source, date_trunc('hour', changed_at) AS window_start,
        date_trunc('hour', changed_at) + INTERVAL 1 HOUR AS window_end, count(*) AS changes
 FROM {_DISTINCT} GROUP BY 1, 2
 """
+
+_CLEAN_TARGET = ["employee_id", "first_name", "last_name", "full_name", "email", "email_domain",
+                 "hire_date", "job_title", "department", "salary", "salary_band", "manager_id",
+                 "address", "city", "state", "zip_code", "birth_date", "age", "tenure_years",
+                 "status"]
+
+# The newest change per employee, cleaned like the extract, with its action.
+_WINNERS = f"""
+(SELECT *, CASE WHEN kind = 'delete' THEN 'delete'
+                WHEN (hire_date_raw IS NOT NULL AND hire_date_raw > '2026-01-01')
+                     OR first_name IS NULL OR last_name IS NULL OR hire_date IS NULL
+                     OR email IS NULL THEN 'keep'
+                ELSE 'replace' END AS action
+ FROM (SELECT eid AS employee_id, kind, changed_at, hire_date AS hire_date_raw,
+              {rule(_PROPER, 'first_name')} AS first_name, {rule(_PROPER, 'last_name')} AS last_name,
+              {rule(_EMAIL, 'email')} AS email, {rule(_DATE, 'hire_date')} AS hire_date,
+              job_title, {rule(_DEPT, 'department')} AS department,
+              {rule(_MONEY, 'salary')} AS salary, {rule(_INT, 'manager_id')} AS manager_id,
+              address, city, state, zip_code, {rule(_DATE, 'birth_date')} AS birth_date,
+              {rule(_STATUS, 'status')} AS status
+       FROM (SELECT *, row_number() OVER (PARTITION BY eid ORDER BY changed_at DESC,
+                                          change_id DESC) AS rn FROM {_VALID})
+       WHERE rn = 1))
+"""
+
+APPLY_FEED_TO_TARGET_SQL = f"""
+WITH w AS {_WINNERS},
+old AS (SELECT employee_id, min(created_at) AS c FROM employees_loaded GROUP BY employee_id)
+SELECT t.* FROM employees_loaded t
+WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.employee_id = t.employee_id AND w.action <> 'keep')
+UNION ALL
+SELECT employee_id, first_name, last_name, concat_ws(' ', first_name, last_name),
+       email, split_part(email, '@', 2), hire_date, job_title, department, salary,
+       {rule(_BAND, 'salary')}, manager_id, address, city, state, zip_code, birth_date,
+       CAST(floor(4 * (DATE '2026-01-01' - birth_date) / 1461.0) AS INTEGER),
+       CASE WHEN abs((CASE WHEN (DATE '2026-01-01' - hire_date) < 0 THEN -1 ELSE 1 END)
+                     * ((80 * abs(DATE '2026-01-01' - hire_date)::BIGINT + 1461) // 2922)) < 1000
+            THEN CAST(CAST((CASE WHEN (DATE '2026-01-01' - hire_date) < 0 THEN -1 ELSE 1 END)
+                     * ((80 * abs(DATE '2026-01-01' - hire_date)::BIGINT + 1461) // 2922)
+                     AS DECIMAL(18,1)) / 10 AS DECIMAL(3,1)) END,
+       status, coalesce(o.c, w.changed_at), w.changed_at
+FROM w LEFT JOIN old o USING (employee_id) WHERE w.action = 'replace'
+"""

@@ -47,3 +47,18 @@ _CLEAN_COLS = ["employee_id", "first_name", "last_name", "full_name", "email", "
 
 WRITE_EMPLOYEE_CSV_SQL = ("SELECT " + ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in _CLEAN_COLS)
                           + f" FROM ({CLEAN_EMPLOYEES_SQL})")
+
+_TARGET = ", ".join(_CLEAN_COLS + ["created_at", "updated_at"])
+
+UPSERT_CLEAN_INTO_TARGET_SQL = f"""
+WITH src AS ({CLEAN_EMPLOYEES_SQL}),
+usable AS (SELECT * FROM src WHERE employee_id IN
+           (SELECT employee_id FROM src GROUP BY employee_id HAVING count(*) = 1)),
+old AS (SELECT employee_id, min(created_at) AS c FROM employees_loaded GROUP BY employee_id)
+SELECT {_TARGET} FROM employees_loaded t
+WHERE NOT EXISTS (SELECT 1 FROM usable u WHERE u.employee_id = t.employee_id)
+UNION ALL
+SELECT {", ".join("u." + c for c in _CLEAN_COLS)},
+       coalesce(o.c, TIMESTAMP '2026-01-01 00:00:00'), TIMESTAMP '2026-01-01 00:00:00'
+FROM usable u LEFT JOIN old o ON o.employee_id = u.employee_id
+"""

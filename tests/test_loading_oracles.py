@@ -27,3 +27,14 @@ def test_matches_reference_sql(spark, folder, name, sql, scratch_dir):
     kwargs = {} if name in ("apply_defaults", "read_target_table") else \
         {"location": os.path.join(scratch_dir, name)}
     assert_same(job(spark, data_dir, **kwargs), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merges_match_reference_sql(spark, folder, scratch_dir):
+    from tablewash.plans import feed, feed_sql
+    data_dir = os.path.join(data_root(), folder)
+    con = duck(data_dir)
+    got = loading.upsert_clean_into_target(spark, data_dir, location=os.path.join(scratch_dir, "u"))
+    assert_same(got, con, S.UPSERT_CLEAN_INTO_TARGET_SQL)
+    got = feed.apply_feed_to_target(spark, data_dir, location=os.path.join(scratch_dir, "f"))
+    assert_same(got, con, feed_sql.APPLY_FEED_TO_TARGET_SQL)
