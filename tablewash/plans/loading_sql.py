@@ -62,3 +62,43 @@ SELECT {", ".join("u." + c for c in _CLEAN_COLS)},
        coalesce(o.c, TIMESTAMP '2026-01-01 00:00:00'), TIMESTAMP '2026-01-01 00:00:00'
 FROM usable u LEFT JOIN old o ON o.employee_id = u.employee_id
 """
+
+CSV_FIELD_COUNT_REPORT_SQL = """
+SELECT file_name, line_no, fields FROM (
+  SELECT file_name, line_no,
+         (length(regexp_replace(line, '"[^"]*"', '', 'g'))
+          - length(replace(regexp_replace(line, '"[^"]*"', '', 'g'), ',', '')) + 1)::INTEGER AS fields
+  FROM employee_csv WHERE line_no <> 1 AND line <> '')
+WHERE fields <> 15
+"""
+
+_COMPARED = [c for c in _CLEAN_COLS if c not in ("age", "tenure_years")]
+
+TARGET_CHANGE_SUMMARY_SQL = f"""
+WITH s AS (SELECT DISTINCT {", ".join(_COMPARED)} FROM ({CLEAN_EMPLOYEES_SQL})
+           WHERE employee_id IS NOT NULL),
+t AS (SELECT DISTINCT {", ".join(_COMPARED)} FROM employees_loaded WHERE employee_id IS NOT NULL),
+r AS (SELECT *, 1 AS side FROM s UNION ALL SELECT *, 2 AS side FROM t),
+g AS (SELECT {", ".join(_COMPARED)}, bit_or(side) AS mask FROM r GROUP BY ALL),
+ids AS (SELECT employee_id, bit_or(mask) AS sides,
+               count(*) FILTER (WHERE mask <> 3) AS one_sided FROM g GROUP BY employee_id)
+SELECT count(*) FILTER (WHERE sides = 1) AS new_ids,
+       count(*) FILTER (WHERE sides = 2) AS gone_ids,
+       count(*) FILTER (WHERE sides = 3 AND one_sided > 0) AS changed_ids,
+       count(*) FILTER (WHERE sides = 3 AND one_sided = 0) AS same_ids
+FROM ids
+"""
+
+
+def _over_clean(sql: str) -> str:
+    return sql.replace("FROM employees_loaded", f"FROM ({CLEAN_EMPLOYEES_SQL})")
+
+
+def _gate_sql() -> str:
+    from tablewash.plans import target_reports_sql as T
+    parts = [T.CHECK_PRIMARY_KEY_SQL, T.CHECK_UNIQUE_EMAIL_SQL, T.CHECK_NOT_NULL_SQL,
+             T.CHECK_WIDTHS_SQL]
+    return "\nUNION ALL\n".join(f"SELECT * FROM ({_over_clean(p)})" for p in parts)
+
+
+PRELOAD_CONSTRAINT_GATE_SQL = _gate_sql()

@@ -38,3 +38,18 @@ def test_merges_match_reference_sql(spark, folder, scratch_dir):
     assert_same(got, con, S.UPSERT_CLEAN_INTO_TARGET_SQL)
     got = feed.apply_feed_to_target(spark, data_dir, location=os.path.join(scratch_dir, "f"))
     assert_same(got, con, feed_sql.APPLY_FEED_TO_TARGET_SQL)
+
+
+MORE = [
+    ("csv_field_count_report", S.CSV_FIELD_COUNT_REPORT_SQL, False),
+    ("target_change_summary", S.TARGET_CHANGE_SUMMARY_SQL, False),
+    ("preload_constraint_gate", S.PRELOAD_CONSTRAINT_GATE_SQL, True),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,sql,writes", MORE, ids=[n for n, _, _ in MORE])
+def test_reports_match_reference_sql(spark, folder, name, sql, writes, scratch_dir):
+    data_dir = os.path.join(data_root(), folder)
+    kwargs = {"location": os.path.join(scratch_dir, name)} if writes else {}
+    assert_same(getattr(loading, name)(spark, data_dir, **kwargs), duck(data_dir), sql)
