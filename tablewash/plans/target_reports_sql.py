@@ -122,3 +122,29 @@ PREVIEW_ROWS_SQL = """
 SELECT employee_id, full_name, email, department, salary, salary_band, age, tenure_years, status
 FROM employees_loaded ORDER BY employee_id NULLS LAST LIMIT 5
 """
+
+
+def _long(check: str, metrics: list[str], source: str) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{check}' AS check_name, NULL::VARCHAR AS grp, '{m}' AS metric, "
+        f"{m}::DOUBLE AS metric_value FROM ({source})" for m in metrics)
+
+
+VERIFICATION_REPORT_SQL = "\nUNION ALL\n".join([
+    _long("loaded_row_count", ["total_rows"], LOADED_ROW_COUNT_SQL),
+    _long("uniqueness_counts", ["total_rows", "unique_ids", "unique_emails"], UNIQUENESS_COUNTS_SQL),
+    _long("required_null_counts", ["null_employee_id", "null_first_name", "null_last_name",
+                                   "null_full_name", "null_email", "null_hire_date"],
+          REQUIRED_NULL_COUNTS_SQL),
+    _long("future_hire_count", ["future_hire_dates"], FUTURE_HIRE_COUNT_SQL),
+    _long("age_range_stats", ["min_age", "max_age", "avg_age"], AGE_RANGE_STATS_SQL),
+    _long("tenure_range_stats", ["min_tenure", "max_tenure", "avg_tenure"], TENURE_RANGE_STATS_SQL),
+    "SELECT 'salary_band_distribution', salary_band, 'count', count::DOUBLE FROM ("
+    + SALARY_BAND_DISTRIBUTION_SQL + ")",
+    "SELECT 'salary_band_distribution', salary_band, 'pct', pct FROM ("
+    + SALARY_BAND_DISTRIBUTION_SQL + ")",
+    "SELECT 'department_distribution', department, 'count', count::DOUBLE FROM ("
+    + DEPARTMENT_DISTRIBUTION_SQL + ")",
+    "SELECT 'status_distribution', status, 'count', count::DOUBLE FROM ("
+    + STATUS_DISTRIBUTION_SQL + ")",
+])

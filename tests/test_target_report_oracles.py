@@ -70,3 +70,9 @@ def test_verification_report_holds_every_value(spark, folder):
     n_s = J.status_distribution(spark, data_dir).count()
     assert n_dist == 2 * n_sb + n_d + n_s
     assert len(report) == n_dist + 1 + 3 + 6 + 1 + 3 + 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_verification_report_matches_reference_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(J.verification_report(spark, data_dir), duck(data_dir), S.VERIFICATION_REPORT_SQL)
