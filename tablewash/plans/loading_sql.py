@@ -102,3 +102,22 @@ def _gate_sql() -> str:
 
 
 PRELOAD_CONSTRAINT_GATE_SQL = _gate_sql()
+
+_DIFF_COLS = [c for c in _COMPARED if c != "employee_id"]
+_PACK = "struct_pack(" + ", ".join(f"{c} := {c}" for c in _DIFF_COLS) + ")"
+
+EMPLOYEE_SNAPSHOT_DIFF_SQL = f"""
+WITH s AS (SELECT employee_id, count(*) AS n, first(r) AS r FROM (
+             SELECT DISTINCT employee_id, {_PACK} AS r FROM ({CLEAN_EMPLOYEES_SQL})
+             WHERE employee_id IS NOT NULL) GROUP BY employee_id),
+t AS (SELECT employee_id, count(*) AS n, first(r) AS r FROM (
+             SELECT DISTINCT employee_id, {_PACK} AS r FROM employees_loaded
+             WHERE employee_id IS NOT NULL) GROUP BY employee_id),
+d AS (SELECT s.employee_id, s.n > 1 OR t.n > 1 AS ambiguous,
+             CASE WHEN s.n = 1 AND t.n = 1 THEN list_filter([{", ".join(
+                 f"CASE WHEN s.r.{c} IS DISTINCT FROM t.r.{c} THEN '{c}' END" for c in _DIFF_COLS)}],
+                 lambda x: x IS NOT NULL) END AS changed_columns,
+             s.n AS source_versions, t.n AS target_versions
+      FROM s JOIN t ON s.employee_id = t.employee_id)
+SELECT * FROM d WHERE ambiguous OR len(changed_columns) > 0
+"""

@@ -53,3 +53,10 @@ def test_reports_match_reference_sql(spark, folder, name, sql, writes, scratch_d
     data_dir = os.path.join(data_root(), folder)
     kwargs = {"location": os.path.join(scratch_dir, name)} if writes else {}
     assert_same(getattr(loading, name)(spark, data_dir, **kwargs), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_diff_matches_reference_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(loading.employee_snapshot_diff(spark, data_dir), duck(data_dir),
+                S.EMPLOYEE_SNAPSHOT_DIFF_SQL)
