@@ -159,3 +159,19 @@ SELECT employee_id, first_name, last_name, concat_ws(' ', first_name, last_name)
        status, coalesce(o.c, w.changed_at), w.changed_at
 FROM w LEFT JOIN old o USING (employee_id) WHERE w.action = 'replace'
 """
+
+HEADCOUNT_BY_DEPARTMENT_MONTHLY_SQL = f"""
+WITH v AS ({EMPLOYEE_HISTORY_VERSIONS_SQL}),
+h AS (SELECT date_trunc('month', max(valid_from))::DATE AS horizon FROM v),
+m AS (SELECT v.*, h.horizon,
+             CASE WHEN date_trunc('month', valid_from) < valid_from
+                  THEN (date_trunc('month', valid_from) + INTERVAL 1 MONTH)::DATE
+                  ELSE date_trunc('month', valid_from)::DATE END AS first_month
+      FROM v, h WHERE status = 'Active'),
+x AS (SELECT department, valid_to,
+             unnest(generate_series(first_month, horizon, INTERVAL 1 MONTH))::DATE AS month
+      FROM m WHERE first_month <= horizon)
+SELECT month, department, count(*) AS active FROM x
+WHERE valid_to IS NULL OR month::TIMESTAMP < valid_to
+GROUP BY month, department
+"""

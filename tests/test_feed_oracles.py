@@ -43,3 +43,10 @@ def test_hourly_counts_sql_states_the_batch_result(spark, folder):
               .select("source", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                       F.col("w.end").cast("timestamp_ntz").alias("window_end"), "changes"))
     assert_same(batch, duck(data_dir), S.CHANGES_PER_HOUR_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_headcount_matches_reference_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(J.headcount_by_department_monthly(spark, data_dir), duck(data_dir),
+                S.HEADCOUNT_BY_DEPARTMENT_MONTHLY_SQL)
