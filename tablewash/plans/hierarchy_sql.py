@@ -41,3 +41,13 @@ direct AS (SELECT mgr AS id, count(*) AS d FROM g WHERE mgr IS NOT NULL AND mgr
 SELECT g.id AS employee_id, coalesce(d, 0) AS direct_reports, coalesce(t, 0) AS total_reports
 FROM g LEFT JOIN total USING (id) LEFT JOIN direct USING (id)
 """
+
+MANAGER_SPAN_BY_LEVEL_SQL = f"""
+SELECT d.depth, count(*) AS employees, count(*) FILTER (WHERE r.direct_reports > 0) AS managers,
+       sum(r.direct_reports)::BIGINT AS direct_reports,
+       CASE WHEN count(*) FILTER (WHERE r.direct_reports > 0) > 0
+            THEN sum(r.direct_reports)::DOUBLE / count(*) FILTER (WHERE r.direct_reports > 0) END
+         AS avg_span
+FROM ({MANAGER_CHAIN_DEPTH_SQL}) d JOIN ({REPORTING_TREE_SIZE_SQL}) r USING (employee_id)
+GROUP BY d.depth
+"""

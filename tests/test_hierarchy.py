@@ -119,3 +119,10 @@ def test_span_by_level_on_hand_built_graph(spark):
     assert got[1] == (2, 1, 1)          # 2 (reports 3) and 80
     assert got[39] == (1, 0, 0)         # 40
     assert got[None] == (7, 5, 6)       # 50..54, 60, 61 loop; managers 51..54 and 60
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_span_by_level_matches_reference_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(J.manager_span_by_level(spark, data_dir), duck(data_dir),
+                S.MANAGER_SPAN_BY_LEVEL_SQL)
