@@ -75,7 +75,7 @@ def _automaton() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 
 @lru_cache(1)
-def _classes() -> np.ndarray:
+def code_classes() -> np.ndarray:
     """Class of every code point, before neighbours are looked at.
 
     Letters and numbers are those of the Unicode version the public encoder
@@ -125,7 +125,7 @@ def split_words(texts: list[str]) -> list[list[str]]:
     ends = np.cumsum(lengths + 1) - 1
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    kinds = _classes()[codes]
+    kinds = code_classes()[codes]
     kinds[ends] = BREAK
 
     following = np.append(kinds[1:], BREAK)

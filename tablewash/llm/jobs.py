@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tablewash.llm import byte_bpe, token_counts
-from tablewash.tables import read_table
+from tablewash.llm import byte_bpe, language_id, token_counts, token_files, warc
+from tablewash.tables import output_location, read_table
 
 CONTEXT_TOKENS = 4096
 
@@ -18,6 +19,11 @@ def vocabulary(name: str, folder: str | None = None) -> bytes:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
 
 
+def new_location(spark, name: str) -> str:
+    """A folder of its own in shared storage for the files of one run."""
+    return f"{output_location(spark, name)}/{uuid.uuid4().hex}"
+
+
 def encode_and_decode_documents(spark, data_dir):
     """Encode every document with the multilingual byte-level vocabulary and decode it again.
 
@@ -36,3 +42,31 @@ def count_document_tokens(spark, data_dir):
     """Token count of every document, and whether it exceeds a context of 4,096 tokens."""
     counts = token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary("piece_bpe_32k.model"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def identify_document_languages(spark, data_dir):
+    """Language of every document, learnt from those whose id hash keeps them out of the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = language_id.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language_id.predicted_language(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def archive_pages(spark, data_dir):
+    """Write every page to web archives, equal payloads once, and list the records read back from them."""
+    path = new_location(spark, "archives")
+    warc.write_archives(warc.mark_revisits(read_table(spark, data_dir, "pages")), path)
+    return warc.read_archives(spark, path).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "url")
+
+
+def write_document_tokens(spark, data_dir):
+    """Write the lower-case word vocabulary's ids of all documents to token files and check them by reading back."""
+    path = new_location(spark, "tokens")
+    definition = vocabulary("word_bpe_49k.json").decode()
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path,
+                                  lambda: token_files.word_tokenizer(definition).encode, end_id=1)
+    return token_files.read_token_files(spark, path).withColumnRenamed("id", "doc_id")
