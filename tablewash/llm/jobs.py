@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tablewash.llm import byte_bpe, language_id, token_counts, token_files, warc
+from tablewash.llm import byte_bpe, language_id, quality, token_counts, token_files, warc
 from tablewash.tables import output_location, read_table
 
 CONTEXT_TOKENS = 4096
@@ -70,3 +70,16 @@ def write_document_tokens(spark, data_dir):
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path,
                                   lambda: token_files.word_tokenizer(definition).encode, end_id=1)
     return token_files.read_token_files(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def quality_verdicts(spark, docs, data_dir):
+    """Quality verdict on every row of ``docs``; texts labelled good are the trusted ones."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    return quality.judge_quality(docs, quality.likelihood_ratios(docs, good))
+
+
+def judge_document_quality(spark, data_dir):
+    """Counts and verdict of the quality rules for every document."""
+    judged = quality_verdicts(spark, read_table(spark, data_dir, "documents"), data_dir)
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "ratio")
