@@ -8,10 +8,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tablewash.llm import byte_bpe, language_id, quality, token_counts, token_files, warc
-from tablewash.tables import output_location, read_table
+from tablewash.llm import byte_bpe, language_id, mixing, quality, token_counts, token_files, warc
+from tablewash.tables import materialize, output_location, read_table
 
 CONTEXT_TOKENS = 4096
+SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -83,3 +84,21 @@ def judge_document_quality(spark, data_dir):
     judged = quality_verdicts(spark, read_table(spark, data_dir, "documents"), data_dir)
     return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept", "ratio")
+
+
+def document_sizes(docs):
+    """Id, source and number of words of every document."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit("[^ \\t-\\r]+"))
+    return materialize(docs.select("doc_id", "source", words.cast("long").alias("size")))
+
+
+def mix_document_sources(spark, data_dir):
+    """Words a mix by source weights takes from every document, with its source's size and target."""
+    sizes = document_sizes(read_table(spark, data_dir, "documents"))
+    shares = mixing.source_shares(sizes, SOURCE_WEIGHTS)
+    taken = mixing.mix_sources(sizes, shares).groupBy("id", "source").agg(F.sum("words").alias("taken"))
+    table = spark.createDataFrame(shares, "of string, source_size long, target double")
+    return sizes.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("of"))) \
+        .join(taken.withColumnRenamed("source", "from"),
+              F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from")), "left") \
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
