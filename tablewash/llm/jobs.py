@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tablewash.llm import byte_bpe, language_id, mixing, quality, token_counts, token_files, warc
+from tablewash.llm import byte_bpe, html_text, language_id, mixing, quality, token_counts, token_files, warc
 from tablewash.tables import materialize, output_location, read_table
 
 CONTEXT_TOKENS = 4096
@@ -102,3 +102,10 @@ def mix_document_sources(spark, data_dir):
         .join(taken.withColumnRenamed("source", "from"),
               F.col("doc_id").eqNullSafe(F.col("id")) & F.col("source").eqNullSafe(F.col("from")), "left") \
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "source")
+
+
+def extract_page_texts(spark, data_dir):
+    """Main text of every page and its length in characters."""
+    pages = read_table(spark, data_dir, "pages")
+    text = html_text.extracted_text(html_text.fit_weights(pages), F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))

@@ -1,13 +1,15 @@
 """Web archives and language identification."""
 
 import hashlib
+import html
 import os
+import re
 
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 
-from tablewash.llm import jobs, language_id, warc
+from tablewash.llm import html_text, jobs, language_id, warc
 from tablewash.llm.binary_files import read_files
 from tests.conftest import data_root
 from tests.llm.data import documents
@@ -72,3 +74,56 @@ def test_language_of_odd_texts(spark):
     assert nothing.predict("the cat") == ("und", 0.0)
     one = language_id.fit_languages(rows.where("lang = 'de'"))
     assert one.predict("the cat") == ("de", 1.0)
+
+
+# A made-up page with side matter of many kinds around and inside the article.
+PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar">
+<header class=top><h1>Site</h1><p>slogan</p></header><nav><a href="/">Home</a></nav>
+<div id="cookie-notice">We use cookies, a lot of them, please accept all of these now</div>
+<div class=wrap><div class="content"><h2>Short</h2><p>First <b>bold</b> line &eacute;,<br>
+with a &lt;tag&gt; and many words to be read by all.<script>var a = "</p>";</script>
+<ul><li>One item<li>Two</ul><table><tr><td>cell a</td><td>cell b</td></tr></table>
+<div class="share-buttons">Share me now</div><!-- <p>hidden</p> --><p>Last</p><form>Subscribe <input> now</form></div>
+<div class="sidebar">one two three four five six seven eight nine ten</div>
+<div class="comments"><p>I think this is a great article, thanks for it, really</p></div></div><footer>bye</footer>"""
+
+
+def test_main_text_leaves_out_side_matter():
+    assert html_text.main_text(PAGE, html_text.Weights()) == "\n\n".join(
+        ["Short", "First bold line é, with a <tag> and many words to be read by all.", "One item", "Two",
+         "cell a", "cell b", "Last"])
+
+
+@pytest.mark.parametrize("page,text", [
+    (None, ""), ("", ""), ("<nav>only a menu</nav>", ""), ("plain < text &amp; more", "plain < text & more"),
+    ("<p>a b<p>c d e f", "a b\n\nc d e f"), ("<a " + "\"'" * 5000, "<a " + "\"'" * 5000),
+    ("<div>" * 3000 + "deep words", "deep words"), ("<p>" + "many words " * 100_000, "many words " * 99_999 + "many words")])
+def test_main_text_of_odd_pages(page, text):
+    assert html_text.main_text(page, html_text.Weights()) == text
+
+
+def test_best_stretch_equals_trying_all():
+    import itertools
+    import random
+    rnd = random.Random(1)
+    for _ in range(200):
+        scores = [rnd.randrange(-5, 5) for _ in range(rnd.randrange(0, 9))]
+        start, end = html_text.best_stretch(scores)
+        every = [sum(scores[a:b]) for a, b in itertools.combinations(range(len(scores) + 1), 2)]
+        assert sum(scores[start:end]) == max([0, *every])
+
+
+def test_articles_of_labelled_pages_come_back_whole(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    pages = {r.page_id: r.html for r in spark.read.parquet(data_dir + "/pages.parquet").collect()}
+    for r in jobs.extract_page_texts(spark, data_dir).collect():
+        article = re.search("<article>(.*?)</article>", pages[r.page_id] or "", re.S)
+        blocks = re.split("</?(?:p|h1)>", article[1]) if article else []
+        texts = [" ".join(html.unescape(re.sub("<[^>]*>", " " * (b == "<br>"), b)).split()) for b in blocks]
+        assert r.text == "\n\n".join(t for t in texts if t)
+        assert r.n_chars == len(r.text)
+
+
+def test_weights_without_labelled_pages(spark):
+    none = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id int, html string")
+    assert html_text.fit_weights(none) == html_text.Weights()
