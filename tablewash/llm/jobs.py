@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tablewash.llm import byte_bpe, html_text, language_id, mixing, quality, token_counts, token_files, warc
+from tablewash.llm import byte_bpe, html_text, language_id, mixing, near_duplicates, quality, token_counts, token_files, warc
 from tablewash.tables import materialize, output_location, read_table
 
 CONTEXT_TOKENS = 4096
@@ -109,3 +109,9 @@ def extract_page_texts(spark, data_dir):
     pages = read_table(spark, data_dir, "pages")
     text = html_text.extracted_text(html_text.fit_weights(pages), F.col("html"))
     return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_documents(spark, data_dir):
+    """Class of near-duplicates of every document."""
+    classes = near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select(F.col("id").alias("doc_id"), "class_id", F.col("first").alias("is_first"))

@@ -83,6 +83,16 @@ def test_token_files_hold_the_public_ids_in_order(spark, scratch_dir, monkeypatc
     assert [tuple(r) for r in got.collect()] == want
 
 
+@settings(max_examples=300, deadline=None)
+@given(text=st.text(st.sampled_from(list("abÉéßñΣςİı'’.,1²\n \u0301漢한\u1100\u1161<|>AZ")), max_size=30)
+       | st.text(max_size=20))
+def test_word_cache_equals_public_tokenizer(text):
+    definition = vocabulary("word_bpe_49k.json").decode()
+    tokenizer = token_files.word_tokenizer(definition)
+    public = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == public
+
+
 @pytest.mark.parametrize("n,top", [(0, 1), (1, 1), (512, 2), (3000, 700), (5000, 50000)])
 def test_wavelet_matrix_finds_and_counts(n, top):
     values = np.random.default_rng(n).integers(0, top, n).astype(np.uint32)
