@@ -51,17 +51,23 @@ def merge_pairs(parts: Sequence, rank: Callable) -> list:
 
 
 class BoundedCache(dict):
-    """Remembers ``make(word)`` per word; starts afresh when ``limit`` words are held.
+    """Remembers ``make(word)`` for the words used last.
 
-    The limit bounds a worker's memory and never changes a result.
+    Once ``limit`` words are held they become the older generation, from which
+    words still in use move back.  So at most twice that many stay in a
+    worker's memory; results never depend on it.
     """
 
-    def __init__(self, make: Callable, limit: int = 500_000):
+    def __init__(self, make: Callable, limit: int = 100_000):
         super().__init__()
-        self.make, self.limit = make, limit
+        self.make, self.limit, self.older = make, limit, {}
 
     def __missing__(self, word):
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
         if len(self) >= self.limit:
+            self.older = dict(self)
             self.clear()
-        value = self[word] = self.make(word)
+        self[word] = value
         return value

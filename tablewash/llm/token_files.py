@@ -11,8 +11,10 @@ from __future__ import annotations
 import json
 import struct
 import zlib
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,11 @@ BLOCK = 512
 ENDING = b"WVMX"
 
 
+#: Byte-level vocabularies write a byte that is no printable character as the next letter from 256 on.
+UNPRINTABLE = [*range(33), *range(127, 161), 173]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(UNPRINTABLE)}
+
+
 class WaveletMatrix:
     """A sequence of non-negative integers as bit planes with rank and select."""
 
@@ -42,6 +49,7 @@ class WaveletMatrix:
     @classmethod
     def of(cls, values: np.ndarray) -> WaveletMatrix:
         n, planes = len(values), []
+        values = values.astype(np.min_scalar_type(values.max(initial=0)))
         for level in reversed(range(int(values.max(initial=0)).bit_length())):
             bits = (values >> level & 1).astype(bool)
             plane = np.zeros(-(-n // BLOCK) * BLOCK // 8, np.uint8)
@@ -102,11 +110,11 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, put together from the lowest plane up."""
-        values = np.zeros(self.n, np.uint32)
+        values = np.zeros(self.n, np.min_scalar_type((1 << len(self.planes)) - 1))
         for height, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             bits = np.unpackbits(plane, count=self.n, bitorder="little").astype(bool)
             above = np.empty_like(values)
-            above[~bits], above[bits] = values[:zeros], values[zeros:] | np.uint32(1 << height)
+            above[~bits], above[bits] = values[:zeros], values[zeros:] | values.dtype.type(1 << height)
             values = above
         return values
 
@@ -136,20 +144,26 @@ def open_shard(data: bytes) -> tuple[dict, WaveletMatrix]:
 
 
 class WordTokenizer:
-    """Encodes texts with a tokenizer that drops white space, caching words."""
+    """Encodes texts with a lower-case tokenizer that drops white space, caching words."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self.cache = BoundedCache(lambda word: np.array(
-            tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.cache = BoundedCache(self._word)
+
+    def _word(self, word: str) -> bytes:
+        """Packed ids of a word; one that differs from another in case or a final mark is looked up there."""
+        if word[-1:] in (".", ",") and word[-2:-1].lower().isalpha():
+            return self.cache[word[:-1]] + self.cache[word[-1]]
+        if word.isascii() and word != word.lower() and "<|" not in word:
+            return self.cache[word.lower()]
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):  # nothing to normalise or split
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(letters)]).tobytes()
+        encoded, = self.tokenizer.encode_batch_fast([word], add_special_tokens=False)
+        return array("I", encoded.ids).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Packed ids.  Plain ASCII is lower-cased as a whole first, which the tokenizer would do per word."""
-        if text.isascii():
-            text = text.replace("\n", " ").lower()
-        else:
-            text = text.replace("\n", " ")
-        return b"".join(map(self.cache.__getitem__, text.split(" ")))
+        return b"".join(map(self.cache.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(4)
