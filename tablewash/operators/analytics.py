@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewash.operators.hierarchy import salted_semi
+
 
 def department_salary_stats(df: DataFrame) -> DataFrame:
     """Headcount, paid headcount and pay range / mean per department."""
@@ -78,4 +80,4 @@ def orphan_manager_refs(df: DataFrame) -> DataFrame:
     ids = df.where(F.col("employee_id").isNotNull()).select(
         F.col("employee_id").alias("manager_id")).distinct()
     pairs = df.where(F.col("manager_id").isNotNull()).select("employee_id", "manager_id").distinct()
-    return pairs.join(ids, "manager_id", "left_anti").select("employee_id", "manager_id")
+    return salted_semi(pairs, ids, "manager_id", "employee_id", "left_anti").select("employee_id", "manager_id")

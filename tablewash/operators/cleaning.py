@@ -12,6 +12,8 @@ from tablewash.functions import lenient_int, normalize_email, parse_date
 from tablewash.operators.profile import funnel_rows
 from tablewash.operators.rows import ordering_struct
 
+COPIES_AT_ONCE = 1000
+
 
 def _survivor_struct(df: DataFrame, keys: Sequence[str]) -> Column:
     """Ordering struct plus payload of the non-key columns, for ``min``."""
@@ -87,8 +89,11 @@ def classify_raw_rows(raw: DataFrame, as_of: str, key: str = "employee_id") -> D
         F.struct(kept.alias("n"), fate.alias("reason")),
         F.struct((F.col("__copies") - kept).alias("n"), F.lit("duplicate").alias("reason")))
     counted = tagged.select(*cols, F.inline(groups)).where(F.col("n") > 0)
-    one_per_row = F.explode(F.array_repeat(F.lit(True), F.col("n").cast("int")))
-    return counted.select(*cols, "reason", one_per_row.alias("__copy")).drop("__copy")
+    # Copies unfold in two steps, so a row with any number of them never becomes one long array.
+    chunk = F.explode(F.sequence(F.lit(0).cast("long"), F.call_function("div", F.col("n") - 1, F.lit(COPIES_AT_ONCE))))
+    chunks = counted.select(*cols, "reason", "n", chunk.alias("__chunk"))
+    last = F.least(F.col("n") - F.col("__chunk") * COPIES_AT_ONCE, F.lit(COPIES_AT_ONCE))
+    return chunks.select(*cols, "reason", F.explode(F.sequence(F.lit(1).cast("long"), last)).alias("__copy")).drop("__copy")
 
 
 def rejected_rows(raw: DataFrame, as_of: str) -> DataFrame:

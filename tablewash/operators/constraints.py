@@ -116,20 +116,14 @@ def apply_defaults(df: DataFrame, defaults: Mapping[str, object], loaded_at: str
 
 
 def check_unique_text(df: DataFrame, col: str) -> DataFrame:
-    """``check_unique`` for long texts, compared exactly but shuffled cheaply.
+    """``check_unique`` for long texts.
 
-    Rows are first grouped by a 256-bit digest and length of the text, so
-    only those small keys cross the network; texts are then compared in
-    full only among rows whose digest repeats.  Exact: a digest collision
-    merely sends two different texts to the exact comparison.
+    Texts are counted by SHA-256 digest and length, in one aggregation, so
+    only those small keys cross the network.
     """
-    keyed = df.where(F.col(col).isNotNull()).select(
-        F.col(col), F.sha2(F.col(col), 256).alias("__h"), F.length(F.col(col)).alias("__l"))
-    repeated = (keyed.groupBy("__h", "__l").agg(F.count(F.lit(1)).alias("n"))
-                     .where(F.col("n") > 1).select("__h", "__l"))
-    candidates = keyed.join(repeated, ["__h", "__l"], "left_semi")
-    exact = candidates.groupBy("__h", "__l", col).agg(F.count(F.lit(1)).alias("n"))
-    return exact.agg(F.count_if(F.col("n") > 1).alias("violations")).select(
+    texts = df.where(F.col(col).isNotNull())
+    counts = texts.groupBy(F.sha2(F.col(col), 256), F.length(F.col(col))).agg(F.count(F.lit(1)).alias("n"))
+    return counts.agg(F.count_if(F.col("n") > 1).alias("violations")).select(
         F.lit("unique").alias("rule"), F.lit(col).alias("column_name"),
         F.col("violations").cast("long"))
 

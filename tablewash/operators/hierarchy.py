@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewash.tables import materialize
 
 MAX_ROUNDS = 64  # 2**64 steps: longer than any chain a table can hold
+SALTS = 16
 
 
 def manager_graph(df: DataFrame, node: str = "employee_id", parent: str = "manager_id") -> DataFrame:
@@ -24,11 +25,23 @@ def manager_graph(df: DataFrame, node: str = "employee_id", parent: str = "manag
     Nodes are the distinct non-NULL ids; a node's manager is the smallest
     non-NULL manager id among its rows, kept only if it is itself a node.
     """
-    per_node = df.where(F.col(node).isNotNull()).groupBy(F.col(node).alias("id")) \
-                 .agg(F.min(parent).alias("cand"))
-    ids = per_node.select(F.col("id").alias("cand"), F.lit(True).alias("known"))
-    g = per_node.join(ids, "cand", "left")
-    return g.select("id", F.when(F.col("known"), F.col("cand")).alias("mgr"))
+    per_node = materialize(df.where(F.col(node).isNotNull()).groupBy(F.col(node).alias("id"))
+                           .agg(F.min(parent).alias("cand")))
+    led = per_node.where(F.col("cand").isNotNull())
+    known = led.select("cand").distinct().join(per_node.select(F.col("id").alias("cand")), "cand", "left_semi")
+    found = salted_semi(led, known, "cand", "id").select("id", F.col("cand").alias("mgr"))
+    return per_node.select("id").join(found, "id", "left")
+
+
+def salted_semi(rows: DataFrame, keys: DataFrame, key: str, spread_by: str, how: str = "left_semi") -> DataFrame:
+    """Rows whose ``key`` is (or with ``left_anti`` is not) in ``keys``, which has each key once.
+
+    Rows of one key are dealt to SALTS tasks by ``spread_by``, so a manager
+    named by a third of all rows does not fill one task.
+    """
+    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    parts = keys.select(key, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__salt"))
+    return salted.join(parts, [key, "__salt"], how).drop("__salt")
 
 
 def _cp(df: DataFrame) -> DataFrame:
@@ -133,10 +146,10 @@ def reporting_tree_sizes(graph: DataFrame) -> DataFrame:
         gained = state.where(F.col("p").isNotNull()).groupBy(F.col("p").alias("id")) \
                       .agg(F.sum("a").alias("g"))
         ptr = state.select(F.col("id").alias("p"), F.col("p").alias("pp"))
-        nxt = (state.join(gained, "id", "left").join(ptr, "p", "left")
-                    .select("id", F.col("pp").alias("p"),
-                            (F.col("a") + F.coalesce(F.col("g"), F.lit(0))).alias("a")))
-        state = _cp(nxt)
+        grown = state.join(gained, "id", "left").select(
+            "id", "p", (F.col("a") + F.coalesce(F.col("g"), F.lit(0))).alias("a"))
+        moving = grown.where(F.col("p").isNotNull()).join(ptr, "p").select("id", F.col("pp").alias("p"), "a")
+        state = _cp(grown.where(F.col("p").isNull()).unionByName(moving))
     subtree = state.select("id", "a")
     basin = (subtree.join(members.select(F.col("employee_id").alias("id"), "cycle_id"), "id")
                     .groupBy("cycle_id").agg(F.sum("a").alias("basin")))

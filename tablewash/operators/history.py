@@ -30,14 +30,15 @@ def op_kind() -> Column:
     return F.lower(F.col("op"))
 
 
-def applicable_changes(feed: DataFrame) -> DataFrame:
+def applicable_changes(feed: DataFrame, distinct: bool = True) -> DataFrame:
     """Distinct changes with a usable id and op, plus ``eid`` and ``kind``.
 
     ``eid`` is the id text converted leniently; ``kind`` is ``upsert`` or
     ``delete``.  Changes with an unconvertible id or an unknown op are left
-    out (``feed_quarantine`` reports them).
+    out (``feed_quarantine`` reports them).  ``distinct=False`` leaves
+    redeliveries in, for uses where copies of a change make no difference.
     """
-    d = dedupe_redeliveries(feed).withColumns({"eid": lenient_int("employee_id"),
+    d = (dedupe_redeliveries(feed) if distinct else feed).withColumns({"eid": lenient_int("employee_id"),
                                                "kind": op_kind()})
     return d.where(F.col("eid").isNotNull() & F.col("kind").isin("upsert", "delete"))
 
@@ -58,7 +59,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def latest_state(feed: DataFrame) -> DataFrame:
     """Current record of every employee whose newest change is not a delete."""
-    win = latest_changes(applicable_changes(feed)).where(F.col("kind") == "upsert")
+    win = latest_changes(applicable_changes(feed, distinct=False)).where(F.col("kind") == "upsert")
     return win.select(F.col("eid").alias("employee_id"), "change_id", "changed_at",
                       *RECORD_COLUMNS)
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CATEGORIES = ["job_title", "department", "state"]
 NUMBERS = ["tenure_years"]
+HASHED_FEATURES = 2048
 
 
 def _features(df: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -32,16 +33,12 @@ def fit_salary_model(train: DataFrame, categories: Sequence[str] = CATEGORIES,
                      reg: float = 1.0) -> PipelineModel:
     """Fit a ridge regression of ``label`` on one-hot categories and numbers.
 
-    Unknown or NULL categories get their own slot, so any row can be
-    scored.
+    Categories are hashed to HASHED_FEATURES slots, so there may be any
+    number of them and any row can be scored; a NULL category has no slot.
     """
     cats = list(categories)
-    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}__i" for c in cats],
-                            handleInvalid="keep"),
-              OneHotEncoder(inputCols=[f"{c}__i" for c in cats],
-                            outputCols=[f"{c}__oh" for c in cats], handleInvalid="keep"),
-              VectorAssembler(inputCols=[f"{c}__oh" for c in cats]
-                              + [f"{c}__v" for c in numbers] + [f"{c}__missing" for c in numbers],
+    stages = [FeatureHasher(inputCols=cats, outputCol="__hashed", numFeatures=HASHED_FEATURES),
+              VectorAssembler(inputCols=["__hashed"] + [f"{c}__v" for c in numbers] + [f"{c}__missing" for c in numbers],
                               outputCol="__features"),
               LinearRegression(featuresCol="__features", labelCol="__label",
                                predictionCol="__prediction", regParam=reg, elasticNetParam=0.0,

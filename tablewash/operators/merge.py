@@ -23,7 +23,7 @@ def target_columns(df: DataFrame) -> DataFrame:
 
 def feed_actions(feed: DataFrame, as_of: str) -> DataFrame:
     """The newest change per employee, cleaned, with the action it implies."""
-    return winner_actions(latest_changes(applicable_changes(feed)), as_of)
+    return winner_actions(latest_changes(applicable_changes(feed, distinct=False)), as_of)
 
 
 def winner_actions(winners: DataFrame, as_of: str) -> DataFrame:
@@ -64,7 +64,7 @@ def replace_rows(target: DataFrame, updates: DataFrame, changed_at_col: str,
 
 def apply_feed(target: DataFrame, feed: DataFrame, as_of: str) -> DataFrame:
     """Apply the newest change per employee to the target table."""
-    return apply_winners(target, latest_changes(applicable_changes(feed)), as_of)
+    return apply_winners(target, latest_changes(applicable_changes(feed, distinct=False)), as_of)
 
 
 def apply_winners(target: DataFrame, winners: DataFrame, as_of: str) -> DataFrame:

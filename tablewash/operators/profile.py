@@ -19,7 +19,7 @@ def half_up_tenths(num: Column, den: Column) -> Column:
     """
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
-    mag = F.floor((F.abs(n) * 20 + d) / (d * 2))
+    mag = F.call_function("div", F.abs(n) * 20 + d, F.nullif(d * 2, F.lit(0)))
     signed = F.when(n < 0, -mag).otherwise(mag)
     return F.when(d > 0, signed.cast("double") / F.lit(10.0))
 

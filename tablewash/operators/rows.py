@@ -35,6 +35,9 @@ def dedupe(df: DataFrame, keys: Sequence[str], order_by: Sequence[str] | None =
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     order = list(order_by) if order_by is not None else others
+    if set(order) >= set(others):  # the ordering holds every value already
+        best = df.groupBy(*keys).agg(F.min(ordering_struct(order)).alias("w"))
+        return best.select(*keys, *[F.col(f"w.v{order.index(c)}").alias(c) for c in others]).select(*df.columns)
     payload = F.struct(*[F.col(c) for c in others]).alias("p")
     best = (df.groupBy(*keys)
               .agg(F.min(F.struct(ordering_struct(order).alias("o"), payload)).alias("w")))

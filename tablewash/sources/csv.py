@@ -60,12 +60,13 @@ def parse_csv_lines(lines: DataFrame, schema: T.StructType, file_col: str = "fil
 
 
 def field_count(line: Column) -> Column:
-    """Fields in a CSV line: 1 + commas outside quoted sections.
+    """Fields in a CSV line: 1 + commas outside quoted fields.
 
-    Quoted sections (with doubled quotes inside) are removed first; what
-    remains holds only the separating commas.
+    A quote opens a quoted field only where the field starts; one never
+    closed runs to the end of the line.  Quoted fields (with doubled quotes
+    inside) are removed first, so only the separating commas remain.
     """
-    bare = F.regexp_replace(line, '"[^"]*"', "")
+    bare = F.regexp_replace(line, '(^|,)"[^"]*+(?:""[^"]*+)*+(?:"|$)', "$1")
     return (F.length(bare) - F.length(F.regexp_replace(bare, ",", "")) + 1).cast("int")
 
 

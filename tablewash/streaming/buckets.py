@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,19 +35,41 @@ def _write_buckets(df: DataFrame, path: str, extra: tuple[str, ...] = ()) -> Non
        .partitionBy("bucket", *extra).parquet(path))
 
 
+def _with_markers(rows: DataFrame, buckets: list[int]) -> DataFrame:
+    """Rows as live, and one marker row per listed bucket, which readers skip.
+
+    Markers give a bucket a file even when it holds no row, so it can be
+    replaced by nothing and an empty table keeps its schema.
+    """
+    live = rows.withColumn("__live", F.lit(True))
+    markers = rows.sparkSession.createDataFrame([(b,) for b in buckets], "bucket int")
+    return live.unionByName(markers.select(
+        *[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes if c != "bucket"], "bucket",
+        F.lit(False).alias("__live")))
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was ever written there; other failures are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def initialize(spark: SparkSession, location: str, base: DataFrame, key: str,
                buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store the starting rows as the base and the current table (first run only)."""
-    marker = f"{location}/base"
-    try:
-        spark.read.parquet(marker).limit(1).count()
+    """Store the starting rows as the current table and the base (first run only).
+
+    The base is written last and marks the run as complete.  Only its absence
+    counts as a first run: a failed read stops the job and leaves the target.
+    """
+    if _read(spark, f"{location}/base") is not None:
         return
-    except Exception:
-        pass
-    b = base.withColumns({"bucket": bucket_of(F.col(key), buckets), "__live": F.lit(True)})
-    b = b.repartition("bucket")
-    b.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/current")
-    b.drop("__live").write.mode("overwrite").partitionBy("bucket").parquet(marker)
+    b = _with_markers(base.withColumn("bucket", bucket_of(F.col(key), buckets)), [0]).repartition("bucket")
+    for part in ("current", "base"):
+        b.write.mode("overwrite").partitionBy("bucket").parquet(f"{location}/{part}")
 
 
 def apply_batch(spark: SparkSession, location: str, winners: DataFrame, key: str,
@@ -59,30 +82,28 @@ def apply_batch(spark: SparkSession, location: str, winners: DataFrame, key: str
     winners)`` returns a bucket's new rows, with their ``bucket`` column,
     from its starting rows (None when there is no base) and its winners
     (both carry ``bucket``).  Touched buckets number at most ``buckets``, so
-    their ids are the only thing brought to the driver.
+    their ids are the only thing brought to the driver.  A batch without
+    winners changes nothing.
     """
     logged = winners.withColumns({"bucket": bucket_of(F.col(key), buckets),
                                   "batch_id": F.lit(batch_id)})
+    if logged.isEmpty():
+        return
     _write_buckets(logged, f"{location}/log", ("batch_id",))
     written = spark.read.parquet(f"{location}/log").where(F.col("batch_id") == batch_id)
     touched = sorted(r.bucket for r in written.select("bucket").distinct().collect())
-    if not touched:
-        return
     log = spark.read.parquet(f"{location}/log").where(F.col("bucket").isin(touched))
     best = latest(log.drop("batch_id"))
     base = None
     if has_base:
-        base = spark.read.parquet(f"{location}/base").where(F.col("bucket").isin(touched))
-    rows = rebuild(base, best).withColumn("__live", F.lit(True))
-    # One marker row per touched bucket, so the dynamic overwrite replaces a
-    # bucket even when every row of it is gone; readers skip markers.
-    markers = spark.createDataFrame([(b,) for b in touched], "bucket int")
-    markers = markers.select(*[F.lit(None).cast(t).alias(c) for c, t in rows.dtypes
-                               if c not in ("bucket", "__live")],
-                             "bucket", F.lit(False).alias("__live"))
-    _write_buckets(rows.unionByName(markers), f"{location}/current")
-
-
-def read_current(spark: SparkSession, location: str) -> DataFrame:
-    current = spark.read.parquet(f"{location}/current")
+        base = spark.read.parquet(f"{location}/base").where(F.col("bucket").isin(touched) & F.col("__live")) \
+            .drop("__live")
+    _write_buckets(_with_markers(rebuild(base, best), touched), f"{location}/current")
+
+
+def read_current(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """The live rows; an empty table of ``schema`` before anything was loaded."""
+    current = _read(spark, f"{location}/current")
+    if current is None:
+        return spark.createDataFrame([], schema)
     return current.where(F.col("__live")).drop("bucket", "__live")

@@ -60,5 +60,6 @@ def start_export_load(stream: DataFrame, location: str, done_files: str, checkpo
 
 
 def read_loaded(spark: SparkSession, location: str) -> DataFrame:
-    return read_current(spark, location).select(
+    schema = ", ".join(f"{c} {t}" for c, t in preset.CLEAN_FIELDS)
+    return read_current(spark, location, schema).select(
         *[F.col(c).cast(t).alias(c) for c, t in preset.CLEAN_FIELDS])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tablewash import DEFAULT_AS_OF
+from tablewash import DEFAULT_AS_OF, preset
 from tablewash.operators import history, merge
 from tablewash.streaming.buckets import (
     DEFAULT_BUCKETS,
@@ -112,7 +112,7 @@ def start_upsert_target(spark: SparkSession, stream: DataFrame, base_target: Dat
         return table.withColumn("bucket", bucket_of(F.col("employee_id"), buckets))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = history.latest_changes(history.applicable_changes(batch))
+        winners = history.latest_changes(history.applicable_changes(batch, distinct=False))
         apply_batch(batch.sparkSession, location, winners, "eid", batch_id,
                     history.latest_changes, rebuild, buckets)
 
@@ -120,4 +120,5 @@ def start_upsert_target(spark: SparkSession, stream: DataFrame, base_target: Dat
 
 
 def read_target(spark: SparkSession, location: str) -> DataFrame:
-    return merge.target_columns(read_current(spark, location))
+    schema = ", ".join(f"{c} {t}" for c, t in preset.TARGET_FIELDS)
+    return merge.target_columns(read_current(spark, location, schema))
