@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tablewash.llm import byte_bpe, html_text, language_id, mixing, near_duplicates, quality, token_counts, token_files, warc
+from tablewash.llm import byte_bpe, html_text, language_id, mixing, near_duplicates, neighbours, quality, token_counts, token_files, warc
 from tablewash.tables import materialize, output_location, read_table
 
 CONTEXT_TOKENS = 4096
@@ -115,3 +115,9 @@ def near_duplicate_documents(spark, data_dir):
     """Class of near-duplicates of every document."""
     classes = near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
     return classes.select(F.col("id").alias("doc_id"), "class_id", F.col("first").alias("is_first"))
+
+
+def nearest_embeddings(spark, data_dir):
+    """The 20 embeddings with the largest inner product with every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))

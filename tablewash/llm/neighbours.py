@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tablewash.tables import materialize
 
 #: Neighbours kept per vector, and looked at from it in either direction.
-KEPT, LINKED = 20, 32
+KEPT, LINKED = 16, 28
 DESCENT_ROUNDS = 4
 #: Best vectors a search remembers, how many it moves on from at once, and how often.
-BEAM, STEP, SEARCH_ROUNDS = 256, 40, 8
+BEAM, STEP, SEARCH_ROUNDS = 256, 40, 7
 ENTRIES = 256
 BLOCK = 512
 CODES = 3
@@ -50,7 +50,7 @@ def _pairs(batch: pa.RecordBatch, best: int):
         ids = np.array([m["near"] for m in members])
         if len(ids) < 2:
             continue
-        vectors = np.frombuffer(b"".join(m["packed"] for m in members), np.float32).reshape(len(ids), -1)
+        vectors = np.frombuffer(b"".join(m["packed"] for m in members), np.float16).reshape(len(ids), -1).astype(np.float32)
         scores = vectors @ vectors.T
         np.fill_diagonal(scores, -np.inf)
         take = min(best, len(ids) - 1)
@@ -66,7 +66,7 @@ def _pairs(batch: pa.RecordBatch, best: int):
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """About KEPT nearest neighbours of every node: ``id``, ``near`` and ``score``.
 
-    ``nodes`` has ``id``, ``packed`` (32-bit floats) and ``codes``, CODES
+    ``nodes`` has ``id``, ``packed`` (16-bit floats) and ``codes``, CODES
     numbers whose leading bits agree for similar vectors.  Vectors next to
     each other in the order of a code are the first neighbours.
     """
@@ -131,14 +131,15 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
                 planes = np.random.default_rng(3).normal(size=(whole.shape[1], 16 * CODES)).astype(np.float32)
             bits = whole @ planes > 0
             codes = bits.reshape(-1, CODES, 16) @ (1 << np.arange(16)[::-1])
-            yield pa.record_batch([batch.column(0), pa.array([v.tobytes() for v in whole], pa.binary()),
+            yield pa.record_batch([batch.column(0), pa.array([v.tobytes() for v in whole.astype(np.float16)], pa.binary()),
                                    pa.array(codes.tolist(), pa.list_(pa.int64()))], ["id", "packed", "codes"])
 
     distinct = rows.groupBy("node").agg(F.first("vector").alias("vector")).select("node", "vector")
     nodes = materialize(distinct.mapInArrow(pack, "id long, packed binary, codes array<long>"))
     links = linked(neighbour_graph(nodes)).join(nodes.select(F.col("id").alias("near"), "packed"), "near")
-    index = materialize(links.groupBy("id").agg(F.collect_list(F.struct("near", "packed")).alias("members")))
+    index = links.groupBy("id").agg(F.collect_list(F.struct("near", "packed")).alias("members")).persist()
     found = _search(nodes, index, asked)
+    index.unpersist()
 
     exact = F.aggregate(F.zip_with("vector", "asked", lambda a, b: a * b), F.lit(0.0), lambda a, x: a + x)
     copies = Window.partitionBy("node").orderBy("id")
@@ -155,7 +156,7 @@ def _search(nodes: DataFrame, index: DataFrame, asked: DataFrame) -> DataFrame:
     """Greedy search of the graph for all queries at once: ``query_id``, ``near`` and ``score``."""
     entries = nodes.orderBy(F.xxhash64("id")).limit(ENTRIES).select("id", "packed").collect()
     ids = np.array([e.id for e in entries])
-    vectors = np.stack([np.frombuffer(e.packed, np.float32) for e in entries])
+    vectors = np.stack([np.frombuffer(e.packed, np.float16) for e in entries]).astype(np.float32)
 
     def enter(batches):
         for batch in batches:
@@ -171,10 +172,10 @@ def _search(nodes: DataFrame, index: DataFrame, asked: DataFrame) -> DataFrame:
         for batch in batches:
             out = [[], [], []]
             for query, wanted, members in zip(*(c.to_pylist() for c in batch.columns)):
-                near = np.frombuffer(b"".join(m["packed"] for m in members), np.float32).reshape(len(members), -1)
+                near = np.frombuffer(b"".join(m["packed"] for m in members), np.float16).reshape(len(members), -1)
                 out[0] += [query] * len(members)
                 out[1] += [m["near"] for m in members]
-                out[2].append(near[:, :-1] @ np.array(wanted, np.float32))
+                out[2].append(near[:, :-1].astype(np.float32) @ np.array(wanted, np.float32))
             yield pa.record_batch([pa.array(out[0], pa.int64()), pa.array(out[1], pa.int64()),
                                    pa.array(np.concatenate(out[2]), pa.float32())], ["query_id", "near", "score"])
 
