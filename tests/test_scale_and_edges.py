@@ -1,12 +1,17 @@
 """Cases beyond ordinary tables: large totals, hot keys, odd quotes, empty streams."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tablewash import preset
-from tablewash.operators import analytics, hierarchy, impute, profile, rows
+from tablewash.operators import analytics, hierarchy, impute, profile, rows, synth
+from tablewash.plans import synthetic
 from tablewash.sources.csv import field_count
 from tablewash.streaming import buckets, exports
+from tests.compare import assert_same, duck
+from tests.conftest import data_root
 
 
 @pytest.mark.parametrize("part,whole,want", [
@@ -87,3 +92,17 @@ def test_export_load_of_a_header_only_file(spark, scratch_dir):
     stream = exports.export_stream(spark, landing)
     exports.start_export_load(stream, scratch_dir + "/t", scratch_dir + "/done", scratch_dir + "/ck").awaitTermination()
     assert exports.read_loaded(spark, scratch_dir + "/t").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_injected_defects_match_sql(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(synthetic.inject_employee_defects(spark, data_dir), duck(data_dir),
+                synthetic.INJECT_EMPLOYEE_DEFECTS_SQL)
+
+
+def test_defect_rates_are_the_callers(spark):
+    staff = spark.range(200).select(F.col("id").alias("k"), F.lit("x").alias("address"), F.lit("Y").alias("status"))
+    rules = {c: d for c, d in synth.employee_defects(address_missing=100, status_lower=0).items() if c in staff.columns}
+    got = synth.inject_defects(staff, "k", rules)
+    assert got.where("address is null and status = 'Y'").count() == 200
