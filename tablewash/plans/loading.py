@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash import DEFAULT_AS_OF, DEFAULT_LOADED_AT, preset
+from tablewash import functions as R
 from tablewash.operators import cleaning as clean_ops
 from tablewash.operators import constraints, merge
 from tablewash.plans.cleaning import clean_rows, raw_employees
@@ -217,3 +218,29 @@ def employee_snapshot_diff(spark: SparkSession, data_dir: str, as_of: str = DEFA
     return clean_ops.change_details(clean_rows(spark, data_dir, as_of),
                                     read_table(spark, data_dir, "employees_loaded"),
                                     "employee_id", compare)
+
+
+def refresh_derived_columns(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                            run_at: str = "2026-01-01 00:00:00", location: str | None = None) -> DataFrame:
+    """Recompute what the loaded target derives from its own values, and write the table anew.
+
+    Full name, email domain, salary band, age and tenure go stale or disagree
+    with their source columns.  ``updated_at`` moves to ``run_at`` only where
+    one of them changes, so a second run changes nothing.  The input is
+    another table than the output, so a run that stopped can be repeated.
+    """
+    loaded = target_io.typed(read_table(spark, data_dir, "employees_loaded"), preset.TARGET_FIELDS)
+    derived = {
+        "full_name": F.concat("first_name", F.lit(" "), "last_name"),
+        "email_domain": F.when(F.col("email").contains("@"), F.split_part("email", F.lit("@"), F.lit(2))),
+        "salary_band": R.band("salary", preset.SALARY_CUTS, preset.SALARY_LABELS),
+        "age": R.whole_years("birth_date", as_of),
+        "tenure_years": R.fractional_years("hire_date", as_of),
+    }
+    same = F.lit(True)
+    for name, value in derived.items():
+        same &= value.eqNullSafe(F.col(name))
+    updated = F.when(same, F.col("updated_at")).otherwise(F.lit(run_at).cast("timestamp_ntz"))
+    loc = location or output_location(spark, "employees_refreshed", data_dir)
+    target_io.replace_table(loaded.withColumns({**derived, "updated_at": updated}), loc)
+    return target_io.read_back(spark, loc, preset.TARGET_FIELDS)

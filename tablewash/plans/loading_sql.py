@@ -1,10 +1,13 @@
 """Reference SQL (DuckDB dialect) for the loading jobs whose results SQL can state."""
 
 from tablewash.plans.cleaning_sql import (
+    _AGE,
+    _BAND,
     _DATE,
     _EMAIL,
     _INT,
     _ORDER,
+    _TENURE,
     CLEAN_EMPLOYEES_SQL,
     rule,
 )
@@ -121,3 +124,20 @@ d AS (SELECT s.employee_id, s.n > 1 OR t.n > 1 AS ambiguous,
       FROM s JOIN t ON s.employee_id = t.employee_id)
 SELECT * FROM d WHERE ambiguous OR len(changed_columns) > 0
 """
+
+REFRESH_DERIVED_COLUMNS_SQL = f"""
+WITH fresh AS (
+  SELECT *, first_name || ' ' || last_name AS full_name_new,
+    CASE WHEN contains(email, '@') THEN split_part(email, '@', 2) END AS email_domain_new,
+    {rule(_BAND, 'salary')} AS salary_band_new, {rule(_AGE, 'birth_date')} AS age_new,
+    {rule(_TENURE, 'hire_date')} AS tenure_years_new
+  FROM employees_loaded)
+SELECT employee_id, first_name, last_name, full_name_new, email, email_domain_new, hire_date, job_title, department,
+  salary, salary_band_new, manager_id, address, city, state, zip_code, birth_date, age_new, tenure_years_new, status,
+  created_at,
+  CASE WHEN full_name IS DISTINCT FROM full_name_new OR email_domain IS DISTINCT FROM email_domain_new
+         OR salary_band IS DISTINCT FROM salary_band_new OR age IS DISTINCT FROM age_new
+         OR tenure_years IS DISTINCT FROM tenure_years_new
+       THEN TIMESTAMP '2026-01-01 00:00:00' ELSE updated_at END
+FROM fresh
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewash import preset
 from tablewash.operators import analytics, hierarchy, impute, profile, rows, synth
-from tablewash.plans import synthetic
+from tablewash.plans import loading, loading_sql, synthetic
 from tablewash.sources.csv import field_count
 from tablewash.streaming import buckets, exports
 from tests.compare import assert_same, duck
@@ -106,3 +106,10 @@ def test_defect_rates_are_the_callers(spark):
     rules = {c: d for c, d in synth.employee_defects(address_missing=100, status_lower=0).items() if c in staff.columns}
     got = synth.inject_defects(staff, "k", rules)
     assert got.where("address is null and status = 'Y'").count() == 200
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_refreshed_target_matches_sql(spark, folder, scratch_dir):
+    data_dir = os.path.join(data_root(), folder)
+    got = loading.refresh_derived_columns(spark, data_dir, location=scratch_dir + "/t")
+    assert_same(got, duck(data_dir), loading_sql.REFRESH_DERIVED_COLUMNS_SQL)
