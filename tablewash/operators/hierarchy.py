@@ -78,6 +78,8 @@ def chain_to_root(graph: DataFrame) -> DataFrame:
         if now_open == open_count:
             break
         open_count = now_open
+    else:
+        raise RuntimeError(f"chains unfinished after {MAX_ROUNDS} rounds")
     return state.select(
         F.col("id").alias("employee_id"),
         F.when(F.col("fin"), F.col("dist")).cast("int").alias("depth"),
@@ -112,6 +114,8 @@ def cycle_members(graph: DataFrame) -> DataFrame:
         if stats["size"] == size and stats["changed"] == 0:
             break
         size = stats["size"]
+    else:
+        raise RuntimeError(f"cycles unfinished after {MAX_ROUNDS} rounds")
     image = state.select(F.col("p").alias("id")).distinct()
     members = state.join(image, "id", "left_semi")
     return members.select(F.col("id").alias("employee_id"), F.col("lab").alias("cycle_id"))
@@ -150,6 +154,8 @@ def reporting_tree_sizes(graph: DataFrame) -> DataFrame:
             "id", "p", (F.col("a") + F.coalesce(F.col("g"), F.lit(0))).alias("a"))
         moving = grown.where(F.col("p").isNotNull()).join(ptr, "p").select("id", F.col("pp").alias("p"), "a")
         state = _cp(grown.where(F.col("p").isNull()).unionByName(moving))
+    else:
+        raise RuntimeError(f"reports uncounted after {MAX_ROUNDS} rounds")
     subtree = state.select("id", "a")
     basin = (subtree.join(members.select(F.col("employee_id").alias("id"), "cycle_id"), "id")
                     .groupBy("cycle_id").agg(F.sum("a").alias("basin")))

@@ -58,12 +58,6 @@ def drop_future(df: DataFrame, col: str, as_of: str) -> DataFrame:
     return df.where(c.isNull() | (c <= bound))
 
 
-def is_future(col: str, as_of: str, text: bool = True) -> Column:
-    """Predicate matching rows ``drop_future`` removes."""
-    c = F.col(col)
-    return c > (F.lit(as_of) if text else F.lit(as_of).cast("date"))
-
-
 def require(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows with a NULL in any of ``cols``; empty text passes."""
     return df.dropna(how="any", subset=list(cols))
@@ -74,8 +68,3 @@ def missing_any(cols: Sequence[str]) -> Column:
     for c in cols:
         cond = cond | F.col(c).isNull()
     return cond
-
-
-def conform(df: DataFrame, fields: Sequence[tuple[str, str]]) -> DataFrame:
-    """Select ``fields`` in order and cast each with ``try_cast``."""
-    return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in fields])
