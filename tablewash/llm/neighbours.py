@@ -9,17 +9,22 @@ Both run as joins, so neither the graph nor the vectors need fit one machine.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tablewash.tables import materialize
 
-#: Neighbours kept per vector, and looked at from it in either direction.
-KEPT, LINKED = 16, 28
+#: Neighbours kept per vector of a table of WIDENED_FROM vectors or fewer.  The number grows with this power of the
+#: table's size, as a graph of fixed width loses more true neighbours the larger it is.
+KEPT, WIDENED_FROM, WIDENING = 16, 10_000, 0.43
+#: Links looked at from a vector in either direction, besides as many as are kept.
+MORE_LINKS = 16
 DESCENT_ROUNDS = 4
-#: Best vectors a search remembers, how many it moves on from at once, and how often.
-BEAM, STEP, SEARCH_ROUNDS = 256, 40, 7
+#: Best vectors a search remembers, and how many it moves on from at once.
+BEAM, STEP = 256, 40
 ENTRIES = 256
 BLOCK = 512
 CODES = 3
@@ -43,8 +48,16 @@ def usable_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "emb
     return rows.where(finite & F.exists("vector", lambda x: x != 0))
 
 
+def kept_neighbours(n: int) -> int:
+    """Neighbours to keep per vector in a graph of ``n`` vectors."""
+    return math.ceil(KEPT * max(n / WIDENED_FROM, 1) ** WIDENING)
+
+
 def _pairs(batch: pa.RecordBatch, best: int):
-    """Compare the vectors of every list in a batch with each other; the best partners of each."""
+    """Compare the vectors of every list in a batch with each other; the best partners of each.
+
+    A member that has a ``least`` score takes only partners above it.
+    """
     found = [[], [], []]
     for members in batch.column(0).to_pylist():
         ids = np.array([m["near"] for m in members])
@@ -55,16 +68,17 @@ def _pairs(batch: pa.RecordBatch, best: int):
         np.fill_diagonal(scores, -np.inf)
         take = min(best, len(ids) - 1)
         at = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-        for column, part in zip(found, (np.repeat(ids, take), ids[at].ravel(),
-                                        np.take_along_axis(scores, at, 1).ravel())):
-            column.append(part)
+        best_scores = np.take_along_axis(scores, at, 1)
+        useful = best_scores > np.array([m.get("least", -np.inf) for m in members], np.float32)[:, None]
+        for column, part in zip(found, (np.repeat(ids, take), ids[at].ravel(), best_scores.ravel())):
+            column.append(part[useful.ravel()])
     columns = [np.concatenate(c) if c else np.zeros(0) for c in found]
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float32()))],
                            ["id", "near", "score"])
 
 
-def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """About KEPT nearest neighbours of every node: ``id``, ``near`` and ``score``.
+def neighbour_graph(nodes: DataFrame, kept: int) -> DataFrame:
+    """About the ``kept`` nearest neighbours of every node: ``id``, ``near`` and ``score``.
 
     ``nodes`` has ``id``, ``packed`` (16-bit floats) and ``codes``, CODES
     numbers whose leading bits agree for similar vectors.  Vectors next to
@@ -76,7 +90,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
                 part = batch.slice(i, BLOCK)
                 members = pa.array([[{"near": a, "packed": b} for a, b in
                                      zip(part.column(0).to_pylist(), part.column(1).to_pylist())]])
-                yield _pairs(pa.record_batch([members], ["members"]), KEPT)
+                yield _pairs(pa.record_batch([members], ["members"]), kept)
 
     def joined(batches):
         for batch in batches:
@@ -88,19 +102,22 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
         first = nodes.repartitionByRange(F.col("codes")[k], "id").sortWithinPartitions(F.col("codes")[k], "id") \
             .select("id", "packed").mapInArrow(blocks, schema)
         graph = first if graph is None else graph.union(first)
-    graph = materialize(_top(graph.groupBy("id", "near").agg(F.max("score").alias("score")), "id", KEPT))
+    graph = materialize(_top(graph.groupBy("id", "near").agg(F.max("score").alias("score")), "id", kept))
     for _ in range(DESCENT_ROUNDS):
-        members = linked(graph).join(nodes.select(F.col("id").alias("near"), "packed"), "near") \
-            .groupBy("id").agg(F.collect_list(F.struct("near", "packed")).alias("members")).select("members")
+        least = graph.groupBy(F.col("id").alias("near")) \
+            .agg(F.when(F.count("*") < kept, float("-inf")).otherwise(F.min("score")).alias("least"))
+        known = nodes.select(F.col("id").alias("near"), "packed").join(least, "near")
+        members = linked(graph, kept + MORE_LINKS).join(known, "near") \
+            .groupBy("id").agg(F.collect_list(F.struct("near", "packed", "least")).alias("members")).select("members")
         better = graph.union(members.mapInArrow(joined, schema))
-        graph = materialize(_top(better.groupBy("id", "near").agg(F.max("score").alias("score")), "id", KEPT))
+        graph = materialize(_top(better.groupBy("id", "near").agg(F.max("score").alias("score")), "id", kept))
     return graph
 
 
-def linked(graph: DataFrame) -> DataFrame:
-    """Links in both directions, the best LINKED per node."""
+def linked(graph: DataFrame, n: int) -> DataFrame:
+    """Links in both directions, the best ``n`` per node."""
     both = graph.union(graph.select("near", "id", "score")).distinct()
-    return _top(both, "id", LINKED)
+    return _top(both, "id", n)
 
 
 def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id",
@@ -136,7 +153,8 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
 
     distinct = rows.groupBy("node").agg(F.first("vector").alias("vector")).select("node", "vector")
     nodes = materialize(distinct.mapInArrow(pack, "id long, packed binary, codes array<long>"))
-    links = linked(neighbour_graph(nodes)).join(nodes.select(F.col("id").alias("near"), "packed"), "near")
+    kept = kept_neighbours(nodes.count())
+    links = linked(neighbour_graph(nodes, kept), kept + MORE_LINKS).join(nodes.select(F.col("id").alias("near"), "packed"), "near")
     index = links.groupBy("id").agg(F.collect_list(F.struct("near", "packed")).alias("members")).persist()
     found = _search(nodes, index, asked)
     index.unpersist()
@@ -153,7 +171,10 @@ def nearest(df: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_i
 
 
 def _search(nodes: DataFrame, index: DataFrame, asked: DataFrame) -> DataFrame:
-    """Greedy search of the graph for all queries at once: ``query_id``, ``near`` and ``score``."""
+    """Greedy search of the graph for all queries at once: ``query_id`` and ``near``.
+
+    It ends when every query has moved on from all of the best vectors it remembers.
+    """
     entries = nodes.orderBy(F.xxhash64("id")).limit(ENTRIES).select("id", "packed").collect()
     ids = np.array([e.id for e in entries])
     vectors = np.stack([np.frombuffer(e.packed, np.float16) for e in entries]).astype(np.float32)
@@ -181,7 +202,7 @@ def _search(nodes: DataFrame, index: DataFrame, asked: DataFrame) -> DataFrame:
 
     schema = "query_id long, near long, score float"
     state = materialize(asked.select("id", "vector").mapInArrow(enter, schema).withColumn("seen", F.lit(False)))
-    for _ in range(SEARCH_ROUNDS):
+    while not state.where("not seen").isEmpty():
         ahead = _top(state.where("not seen"), "query_id", STEP).select("query_id", "near")
         moved = ahead.join(index, ahead["near"] == index["id"]).drop("id") \
             .join(asked.select(F.col("id").alias("query_id"), "vector"), "query_id") \

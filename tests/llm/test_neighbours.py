@@ -1,5 +1,7 @@
 """Graph search against brute force on small sets of vectors."""
 
+import itertools
+
 import numpy as np
 
 from tablewash.llm import neighbours
@@ -35,3 +37,19 @@ def test_few_or_no_vectors(spark):
     got = neighbours.nearest(df, df.where("vec_id = 0")).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 0.5), (0, 2, 2, 0.5)]
     assert neighbours.nearest(df.where("false"), df).count() == 0
+
+
+def test_recall_holds_as_the_table_grows(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "KEPT", 4)
+    monkeypatch.setattr(neighbours, "MORE_LINKS", 4)
+    monkeypatch.setattr(neighbours, "WIDENED_FROM", 190)
+    vectors = np.random.default_rng(8).normal(size=(3000, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    df = spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in enumerate(vectors)], SCHEMA)
+    hits = 0
+    for q, group in itertools.groupby(neighbours.nearest(df, df.where("vec_id % 20 = 0")).orderBy("query_id").collect(),
+                                      lambda r: r.query_id):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & {r.vec_id for r in group})
+    assert hits >= 0.95 * 20 * 150
