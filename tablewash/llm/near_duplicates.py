@@ -5,7 +5,8 @@ weight that is lower for shingles many documents share.  Improved consistent
 weighted sampling draws shingles so that two texts agree in a draw with the
 probability of their weighted Jaccard similarity.  Texts that agree in a whole
 band of draws are candidates.  Each bucket compares its texts with the most
-central of them, on the full texts, and links make up the classes.
+central of them, on the full texts, then with more and more others, until all
+texts of different classes in it are compared.  Links make up the classes.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tablewash.tables import materialize
 
@@ -29,6 +30,8 @@ COUNTERS, COMMON = 1 << 22, 256
 RARE_WEIGHT = 1.5
 POOL = 1 << 13
 SALTS = 16
+#: Texts that a bucket compares with all its others: one at first, then this many times more each time, up to a limit.
+MORE_LEADERS, MOST_LEADERS = 4, 1000
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -140,25 +143,30 @@ def similarity(a: tuple, b: tuple, weights: ShingleWeights) -> float:
 
 
 def _spread_join(rows: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """Join rows with a table of one row per key, a hot key in SALTS parts."""
+    """Join rows with a table of few rows per key, a hot key in SALTS parts."""
     parts = small.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return rows.withColumn("salt", F.pmod(F.xxhash64("digest", F.lit(1)), F.lit(SALTS)).cast("int")) \
         .join(parts, [key, "salt"]).drop("salt")
 
 
-def _candidates(banded: DataFrame) -> DataFrame:
-    """Pairs of a text and the leader of a bucket both are in.
+def _leaders(banded: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` texts to compare with all others, for every bucket that holds texts of different classes.
 
-    ``banded`` has a row per text and band.  The leader is the text whose
-    buckets hold the most texts in all, which for copies of one text with
-    different edits is the one the others derive from.
+    ``banded`` has a row per text and bucket, with the text's class as
+    ``root``.  Texts whose buckets hold the most texts in all come first: for
+    copies of one text with different edits, the one the others derive from.
+    The largest class of a bucket need not lead, as the others are compared
+    with it.
     """
-    sizes = banded.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(_spread_join(banded, sizes, "key"))
+    classes = banded.groupBy("key", "root").agg(F.count("*").alias("size"))
+    buckets = classes.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("classes"),
+                                         F.max(F.struct("size", "root")).alias("largest")).where("classes > 1")
+    shared = materialize(_spread_join(banded, buckets, "key"))
     central = shared.groupBy("digest").agg(F.sum("size").alias("central"))
-    leaders = shared.join(central, "digest").groupBy("key") \
-        .agg(F.max(F.struct("central", "digest"))["digest"].alias("leader"))
-    return _spread_join(shared, leaders, "key").where("digest != leader").select("digest", "leader").distinct()
+    order = Window.partitionBy("key").orderBy(F.desc("central"), "leader")
+    return shared.where("root != largest.root or largest.size = 1").join(central, "digest") \
+        .select("key", F.col("digest").alias("leader"), F.col("root").alias("led_root"), "central") \
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).drop("place", "central")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -211,11 +219,18 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
         return pd.Series([similarity(shingles(x), seen(y), weights) for x, y in zip(a, b)], dtype="float64")
 
     by_text = source.where("text is not null").select("id", F.unhex(F.md5("text")).alias("digest"), "text")
-    links = None
+    links, tried, n = None, None, 1
+    banded = materialize(banded.withColumn("root", F.col("digest")))
     while True:
-        pairs = materialize(_candidates(banded))
-        if pairs.isEmpty():
+        leaders = materialize(_leaders(banded, n))
+        if leaders.isEmpty():
             break
+        pairs = _spread_join(banded, leaders, "key").where("root != led_root") \
+            .select(F.least("digest", "leader").alias("digest"), F.greatest("digest", "leader").alias("leader")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["digest", "leader"], "left_anti")
+        pairs = materialize(pairs)
+        tried = pairs if tried is None else tried.union(pairs)
         wanted = texts.join(pairs.select("digest").union(pairs.select("leader")).distinct(), "digest") \
             .select(F.col("digest").alias("wanted"), "holder")
         held = materialize(by_text.join(wanted, F.col("id").eqNullSafe(F.col("holder"))
@@ -225,11 +240,13 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
             .join(held.select(F.col("digest").alias("leader"), F.col("text").alias("other")), "leader")
         found = materialize(compared.where(F.pandas_udf(alike, "double")("text", "other") >= SIMILAR)
                             .select("digest", "leader"))
-        if found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        done = found.select("digest").union(pairs.select("leader")).distinct()
-        banded = banded.join(done, "digest", "left_anti")
+        banded = banded.join(leaders.select("key", F.col("leader").alias("digest")), ["key", "digest"], "left_anti")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            roots = components(links).withColumnRenamed("root", "joined")
+            banded = banded.join(roots, "digest", "left").select("digest", "key", F.coalesce("joined", "root").alias("root"))
+        banded = materialize(banded)
+        n = min(n * MORE_LEADERS, MOST_LEADERS)
     return _classes(rows, links)
 
 

@@ -55,6 +55,18 @@ def test_classes_equal_brute_force(spark):
     assert {r.id: r.class_id for r in got.collect()} == brute_classes(rows)
 
 
+def test_every_pair_in_a_bucket_is_compared(spark, monkeypatch):
+    """Made-up texts that share a long passage, every second one with a near copy, all in one bucket."""
+    monkeypatch.setattr(nd, "band_keys", lambda text, weights: [1])
+    passage = " ".join(f"p{i}" for i in range(120))
+    texts = [f"{passage} {t}" for seed in range(20) for t in family(seed, 1 + seed % 2, words=60, edits=2)]
+    rows = list(enumerate(texts))
+    got = nd.near_duplicate_classes(documents(spark, rows))
+    want = brute_classes(rows)
+    assert len(set(want.values())) == 20
+    assert {r.id: r.class_id for r in got.collect()} == want
+
+
 def test_classes_of_odd_rows(spark):
     got = nd.near_duplicate_classes(documents(spark, DOCUMENTS)).collect()
     assert len(got) == len(DOCUMENTS)
