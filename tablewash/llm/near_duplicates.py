@@ -27,6 +27,8 @@ SIMILAR = 0.8
 BANDS, ROWS = 12, 4
 #: Shingles are counted in this many counters, and those in a share of 1/COMMON of all documents weigh less.
 COUNTERS, COMMON = 1 << 22, 256
+#: Counters that are added up together.
+PAGE = 1 << 12
 RARE_WEIGHT = 1.5
 POOL = 1 << 13
 SALTS = 16
@@ -68,9 +70,8 @@ class ShingleWeights:
 def count_shingles(df: DataFrame, text_col: str = "text") -> ShingleWeights:
     """Document frequency of the shingles that a share of 1/COMMON or more of all documents hold.
 
-    Every task counts all its documents and reports the counters a four times
-    smaller share of them reached, so totals are at most that much too low and
-    their number is bounded whatever the size of the corpus.
+    Every task counts all its documents, and the counters of all tasks are added
+    up page by page, so the result does not depend on how the table is split.
     """
     def count(batches):
         held, n = np.zeros(COUNTERS, np.int32), 0
@@ -78,14 +79,22 @@ def count_shingles(df: DataFrame, text_col: str = "text") -> ShingleWeights:
             for text in batch.column(0).to_pylist():
                 held[np.unique(shingles(text)[0] & np.uint64(COUNTERS - 1))] += 1
                 n += 1
-        at = np.flatnonzero(held >= max(n / (4 * COMMON), 2))
-        yield pa.record_batch([pa.array([-1, *at.tolist()], pa.int64()),
-                               pa.array([n, *held[at].tolist()], pa.int64())], ["counter", "n"])
+        yield pa.record_batch([pa.array([-1]), pa.array([np.int32(n).tobytes()])], ["page", "held"])
+        for page, part in enumerate(held.reshape(-1, PAGE)):
+            if part.any():
+                yield pa.record_batch([pa.array([page]), pa.array([part.tobytes()])], ["page", "held"])
+
+    def add(pages):
+        held, page = np.zeros(1, np.int64), pages["page"][0].as_py()
+        for part in pages["held"]:
+            held = held + np.frombuffer(part.as_py(), np.int32)
+        at = np.flatnonzero(held >= (2 if page >= 0 else 0))
+        return pa.table({"counter": pa.array(at + page * PAGE, pa.int64()), "n": pa.array(held[at], pa.int64())})
 
     texts = df.select(df[text_col].cast("string").alias("text")).where("text is not null")
-    totals = texts.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    totals = materialize(totals)
-    total = sum(r.n for r in totals.where("counter = -1").collect())
+    totals = materialize(texts.mapInArrow(count, "page long, held binary").groupBy("page")
+                         .applyInArrow(add, "counter long, n long"))
+    total = sum(r.n for r in totals.where("counter < 0").collect())
     common = totals.where((F.col("counter") >= 0) & (F.col("n") * COMMON >= total)).toPandas()
     return ShingleWeights(common["counter"].tolist(), (common["n"] / max(total, 1)).tolist())
 

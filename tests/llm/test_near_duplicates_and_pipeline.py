@@ -94,6 +94,13 @@ def test_common_shingles_weigh_less(spark):
     assert weights.of(nd.shingles("a1 b1 c1 d1 e1")[0]).tolist() == [nd.RARE_WEIGHT]
 
 
+def test_shingle_weights_do_not_depend_on_the_split(spark):
+    shared = "all rights reserved by the owner of this site"
+    docs = documents(spark, [(i, f"{shared} {i} a{i} b{i} c{i} d{i} e{i}") for i in range(12)])
+    one, many = (nd.count_shingles(d) for d in (docs.coalesce(1), docs.repartitionByRange(12, "doc_id")))
+    assert one.of(nd.shingles(shared)[0]).tolist() == many.of(nd.shingles(shared)[0]).tolist() == [1] * 5
+
+
 def test_stages_keep_columns_and_take_effect(spark):
     data_dir = os.path.join(data_root(), "odd")
     docs = spark.read.parquet(data_dir + "/documents.parquet") \
