@@ -8,7 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tablewash.llm import byte_bpe, html_text, language_id, mixing, near_duplicates, neighbours, quality, token_counts, token_files, warc
+from tablewash.llm import byte_bpe, html_text, language_id, line_dedup, mixing, near_duplicates, neighbours, \
+    periodic_runs, quality, token_counts, token_files, warc
 from tablewash.tables import materialize, output_location, read_table
 
 CONTEXT_TOKENS = 4096
@@ -121,3 +122,27 @@ def nearest_embeddings(spark, data_dir):
     """The 20 embeddings with the largest inner product with every twentieth one."""
     vectors = read_table(spark, data_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def drop_repeated_lines(spark, data_dir):
+    """Documents without the lines that an earlier document holds: line counts and a digest of what stays."""
+    kept = line_dedup.drop_shared_lines(read_table(spark, data_dir, "documents"))
+    return kept.select("row.doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def summarize_runs(docs):
+    """Word-for-word repetitions in every document: how many, the one with the most repeats, and digests.
+
+    Of runs that repeat equally often the first counts, then the one with the
+    shortest period.  ``runs_sha256`` covers a line ``start,length,period`` for
+    every run, ``collapsed_sha256`` the text without repeats.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    return found.select("*", most.alias("most")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
