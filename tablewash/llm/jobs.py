@@ -8,11 +8,12 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from tablewash.llm import byte_bpe, html_text, language_id, line_dedup, mixing, near_duplicates, neighbours, \
+from tablewash.llm import byte_bpe, collocations, html_text, language_id, line_dedup, mixing, near_duplicates, neighbours, \
     periodic_runs, quality, token_counts, token_files, warc
 from tablewash.tables import materialize, output_location, read_table
 
 CONTEXT_TOKENS = 4096
+TOP_COLLOCATIONS = 2000
 SOURCE_WEIGHTS = [5, 2, 1]
 
 
@@ -146,3 +147,8 @@ def summarize_runs(docs):
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def rank_collocations(spark, data_dir):
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"), TOP_COLLOCATIONS)
