@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewash import DEFAULT_AS_OF, preset
-from tablewash.operators import history, merge
+from tablewash.operators import headcount, history, merge
 from tablewash.sources import target as target_io
 from tablewash.tables import output_location, read_table
 
@@ -83,3 +83,13 @@ def feed_arrival_lag(spark, data_dir):
 def headcount_by_department_monthly(spark, data_dir):
     """Active headcount per department at each month start, from the version history."""
     return history.monthly_headcount(history.history_versions(feed(spark, data_dir)))
+
+
+def headcount_restatement(spark, data_dir):
+    """Month-end headcounts as reported at the time and as known now."""
+    return headcount.restatement(feed(spark, data_dir))
+
+
+def workforce_flow_by_quarter(spark, data_dir):
+    """Quarterly workforce statement per department, from the loaded target on."""
+    return headcount.workforce_flow(feed(spark, data_dir), read_table(spark, data_dir, "employees_loaded"))

@@ -175,3 +175,58 @@ SELECT month, department, count(*) AS active FROM x
 WHERE valid_to IS NULL OR month::TIMESTAMP < valid_to
 GROUP BY month, department
 """
+
+# A replay of the feed for every cut-off.
+HEADCOUNT_RESTATEMENT_SQL = f"""
+WITH changes AS (
+  SELECT eid, changed_at, change_id, received_at,
+         kind = 'upsert' AND {rule(_STATUS, 'status')} = 'Active' AS active FROM {_VALID}),
+cutoffs AS (
+  SELECT unnest(generate_series(date_trunc('month', min(changed_at)) + INTERVAL 1 MONTH,
+                                date_trunc('month', max(changed_at)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH))::DATE AS cutoff
+  FROM changes),
+states AS (
+  SELECT cutoff, eid,
+         coalesce(arg_max(active, (changed_at, change_id)) FILTER (WHERE received_at < cutoff), false) AS reported,
+         arg_max(active, (changed_at, change_id)) AS restated
+  FROM changes JOIN cutoffs ON changed_at < cutoff GROUP BY cutoff, eid)
+SELECT cutoff, count(*) FILTER (WHERE reported) AS reported, count(*) FILTER (WHERE restated) AS restated,
+       count(*) FILTER (WHERE reported <> restated) AS revised
+FROM states GROUP BY cutoff
+"""
+
+# Every employee's state at both ends of every quarter.
+WORKFORCE_FLOW_BY_QUARTER_SQL = f"""
+WITH changes AS (
+  SELECT eid, changed_at, change_id, {rule(_DEPT, 'department')} AS department,
+         kind = 'upsert' AND {rule(_STATUS, 'status')} = 'Active' AS active FROM {_VALID}),
+moments AS (
+  SELECT unnest(generate_series(date_trunc('quarter', min(changed_at)),
+                                date_trunc('quarter', max(changed_at)) + INTERVAL 3 MONTH, INTERVAL 3 MONTH)) AS moment
+  FROM changes),
+loaded AS (
+  SELECT employee_id AS eid, min({rule(_DEPT, 'department')}) AS department
+  FROM employees_loaded WHERE status = 'Active' GROUP BY 1),
+replayed AS (
+  SELECT moment, eid, arg_max({{'a': active, 'd': department}}, (changed_at, change_id)) AS s
+  FROM changes JOIN moments ON changed_at <= moment GROUP BY moment, eid),
+states AS (
+  SELECT moment, eid, s.d AS department FROM replayed WHERE s.a
+  UNION ALL
+  SELECT moment, eid, department FROM loaded, moments WHERE (moment, eid) NOT IN (SELECT (moment, eid) FROM replayed)),
+pairs AS (
+  SELECT coalesce(s.moment, e.moment - INTERVAL 3 MONTH)::DATE AS quarter_start, s.eid IS NOT NULL AS was, e.eid IS NOT NULL AS is_,
+         s.department AS old, e.department AS new
+  FROM states s FULL JOIN states e ON s.eid = e.eid AND e.moment = s.moment + INTERVAL 3 MONTH
+  WHERE coalesce(s.moment, e.moment - INTERVAL 3 MONTH) >= (SELECT min(moment) FROM moments)
+    AND coalesce(s.moment, e.moment - INTERVAL 3 MONTH) < (SELECT max(moment) FROM moments)),
+sides AS (
+  SELECT quarter_start, old AS department, 1 AS opening, 0 AS joined, 0 AS moved_in, (NOT is_)::INT AS departed,
+         (is_ AND old IS DISTINCT FROM new)::INT AS moved_out, 0 AS closing FROM pairs WHERE was
+  UNION ALL
+  SELECT quarter_start, new, 0, (NOT was)::INT, (was AND old IS DISTINCT FROM new)::INT, 0, 0, 1 FROM pairs WHERE is_)
+SELECT quarter_start, department, sum(opening)::BIGINT AS opening, sum(joined)::BIGINT AS joined,
+       sum(moved_in)::BIGINT AS moved_in, sum(departed)::BIGINT AS departed, sum(moved_out)::BIGINT AS moved_out,
+       sum(closing)::BIGINT AS closing
+FROM sides GROUP BY 1, 2
+"""
