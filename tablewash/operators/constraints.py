@@ -1,8 +1,8 @@
-"""Table constraints checked as Spark aggregations, reported not enforced.
+"""Table constraints checked as Spark aggregations, reported or enforced.
 
 Each check returns rows ``(rule, column_name, violations)``; the
 ``*_offenders`` functions return the rows that break a rule, so a load can
-set them aside.
+set them aside; ``enforce`` leaves rows that break none.
 """
 
 from __future__ import annotations
@@ -12,6 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewash.operators.lookup import lookup
+from tablewash.operators.rows import ordering_struct
+from tablewash.tables import materialize
+
+
 def _any_null(cols: Sequence[str]):
     cond = F.lit(False)
     for c in cols:
@@ -138,8 +143,6 @@ def constraint_gate(df: DataFrame, key: Sequence[str], unique: Sequence[str],
     for the offenders.  Returns ``(report, offenders)``; ``offenders`` has
     the input columns plus ``rule`` and ``column_name``.
     """
-    from tablewash.tables import materialize
-
     key, unique = list(key), list(unique)
     key_counts = materialize(df.groupBy(*key).agg(F.count(F.lit(1)).alias("__n")))
     uniq_counts = materialize(df.where(~_any_null(unique)).groupBy(*unique)
@@ -176,3 +179,42 @@ def constraint_gate(df: DataFrame, key: Sequence[str], unique: Sequence[str],
         F.lit("unique").alias("rule"), F.lit(",".join(unique)).alias("column_name"),
         F.col("v").cast("long").alias("violations"))
     return pk_report.unionByName(uq_report).unionByName(cell_report), offenders
+
+
+def enforce(df: DataFrame, limits: Mapping[str, int], key: str, unique: str) -> DataFrame:
+    """Every row of ``df`` with the ``rule`` that rejects it, NULL for accepted ones.
+
+    The rules apply in turn, each to the rows that earlier ones left:
+    ``max_width`` rejects values longer than their limit, ``primary_key`` all
+    but the first of the rows sharing a key (by the other columns in order,
+    NULLs last; of exact copies one stays), and ``unique`` all but the row with
+    the smallest key of those sharing a value of ``unique``.  A NULL key is a
+    key like any other; NULLs in ``unique`` don't collide.
+
+    Copies are counted, not listed, until the end, and rows of a frequent key
+    stay where they are, so no task gathers the rows of one key.
+    """
+    cols, others = df.columns, [c for c in df.columns if c != key]
+    too_wide = F.lit(False)
+    for c, n in limits.items():
+        too_wide = too_wide | F.coalesce(F.char_length(c) > n, F.lit(False))
+    rows = materialize(df.withColumn("__wide", too_wide).groupBy(*cols, "__wide").agg(F.count("*").alias("__n")))
+
+    fitting = rows.where("not __wide").withColumn("__order", ordering_struct(others))
+    firsts = materialize(fitting.groupBy(key).agg(F.min("__order").alias("__first"), F.count("*").alias("__rows")))
+    keyed = materialize(lookup(fitting, firsts, [key], "__rows")
+                        .withColumn("__stays", F.col("__order") == F.col("__first")).drop("__order", "__first"))
+
+    single = keyed.where("__stays")
+    owners = materialize(single.where(F.col(unique).isNotNull()).groupBy(unique)
+                         .agg(F.min(key).alias("__owner"), F.count("*").alias("__rows")))
+    judged = lookup(single, owners, [unique], "__rows", "left")
+    loses = F.col(unique).isNotNull() & ~F.col(key).eqNullSafe(F.col("__owner"))
+
+    def copies(part, number, rule):
+        return part.withColumn("rule", rule).withColumn("__copy", F.explode(F.sequence(F.lit(1), number))).select(*cols, "rule")
+
+    extra = keyed.withColumn("__n", F.col("__n") - F.col("__stays").cast("int")).where("__n > 0")
+    return copies(judged, F.lit(1), F.when(loses, "unique")) \
+        .unionByName(copies(extra, F.col("__n").cast("int"), F.lit("primary_key"))) \
+        .unionByName(copies(rows.where("__wide"), F.col("__n").cast("int"), F.lit("max_width")))

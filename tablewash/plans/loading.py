@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewash import DEFAULT_AS_OF, DEFAULT_LOADED_AT, preset
 from tablewash import functions as R
 from tablewash.operators import cleaning as clean_ops
-from tablewash.operators import constraints, merge
+from tablewash.operators import constraints, drift, merge
 from tablewash.plans.cleaning import clean_rows, raw_employees
 from tablewash.sources import csv as csv_io
 from tablewash.sources import target as target_io
@@ -244,3 +245,42 @@ def refresh_derived_columns(spark: SparkSession, data_dir: str, as_of: str = DEF
     loc = location or output_location(spark, "employees_refreshed", data_dir)
     target_io.replace_table(loaded.withColumns({**derived, "updated_at": updated}), loc)
     return target_io.read_back(spark, loc, preset.TARGET_FIELDS)
+
+
+def load_enforcing_constraints(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                               loaded_at: str = DEFAULT_LOADED_AT, table: str | None = None,
+                               location: str | None = None) -> DataFrame:
+    """Load the clean rows with the target's key, unique and width rules in force.
+
+    The accepted rows replace those of ``table``, which keeps its definition
+    and is declared first if it doesn't exist.  Every rejected row is written
+    with the rule it breaks to ``location`` + ``_rejected``.  A run that stopped
+    can be repeated.  Returns the target as read back.
+    """
+    loc = location or output_location(spark, "employees_enforced", data_dir)
+    name = table or f"employees_enforced_{hashlib.md5(loc.encode()).hexdigest()[:12]}"
+    target_io.ensure_table(spark, name, loc, preset.TARGET_FIELDS)
+    judged = materialize(constraints.enforce(clean_rows(spark, data_dir, as_of), preset.WIDTH_LIMITS, "employee_id", "email"))
+    target_io.replace_table(judged.where("rule is not null"), loc + "_rejected")
+    at = F.lit(loaded_at).cast("timestamp_ntz")
+    accepted = judged.where("rule is null").drop("rule").withColumns({"created_at": at, "updated_at": at})
+    target_io.replace_rows(spark, name, accepted)
+    return spark.table(name)
+
+
+DRIFT_COLUMNS = ["department", "job_title", "state", "email_domain", "salary_band", "status"]
+
+
+def extract_drift_gate(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                       location: str | None = None) -> DataFrame:
+    """Replace the target with the clean extract unless its make-up has moved too far.
+
+    The extract is compared with the loaded target on DRIFT_COLUMNS.  If any of
+    them says ``stop``, the table at ``location`` is left as it is.  Returns the
+    comparison.
+    """
+    clean = materialize(clean_rows(spark, data_dir, as_of))
+    report = materialize(drift.column_drift(clean, read_table(spark, data_dir, "employees_loaded"), DRIFT_COLUMNS))
+    if report.where("verdict = 'stop'").isEmpty():
+        target_io.replace_table(clean, location or output_location(spark, "employees_target_gated", data_dir))
+    return report

@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the loading jobs whose results SQL can state."""
 
+from tablewash import preset
 from tablewash.plans.cleaning_sql import (
     _AGE,
     _BAND,
@@ -141,3 +142,33 @@ SELECT employee_id, first_name, last_name, full_name_new, email, email_domain_ne
        THEN TIMESTAMP '2026-01-01 00:00:00' ELSE updated_at END
 FROM fresh
 """
+
+_OTHERS = [c for c in preset.CLEAN_COLUMNS if c != "employee_id"]
+
+LOAD_ENFORCING_CONSTRAINTS_SQL = f"""
+WITH fitting AS (
+  SELECT * FROM ({CLEAN_EMPLOYEES_SQL})
+  WHERE {' AND '.join(f"coalesce(length({c}) <= {n}, true)" for c, n in preset.WIDTH_LIMITS.items())}),
+keyed AS (
+  SELECT * FROM fitting
+  QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY {', '.join(f"{c} NULLS LAST" for c in _OTHERS)}) = 1)
+SELECT *, TIMESTAMP '2026-01-01 00:00:00' AS created_at, TIMESTAMP '2026-01-01 00:00:00' AS updated_at FROM keyed
+QUALIFY row_number() OVER (PARTITION BY email ORDER BY employee_id) = 1
+"""
+
+
+def _drift_of(column):
+    return f"""
+SELECT '{column}' AS column_name, count(*) AS n_values, sum((p - q) * ln(p / q)) AS drift FROM (
+  SELECT (a + 0.5) / (sum(a) OVER () + 0.5 * count(*) OVER ()) AS p, (b + 0.5) / (sum(b) OVER () + 0.5 * count(*) OVER ()) AS q
+  FROM (SELECT v, count(*) FILTER (WHERE fresh) AS a, count(*) FILTER (WHERE NOT fresh) AS b
+        FROM (SELECT {column} AS v, true AS fresh FROM clean UNION ALL SELECT {column}, false FROM employees_loaded) GROUP BY v))"""
+
+
+_DRIFTS = " UNION ALL ".join(map(_drift_of, ["department", "job_title", "state", "email_domain", "salary_band", "status"]))
+
+EXTRACT_DRIFT_GATE_SQL = f"""
+WITH clean AS MATERIALIZED ({CLEAN_EMPLOYEES_SQL})
+SELECT *, CASE WHEN drift < 0.1 THEN 'ok' WHEN drift < 0.25 THEN 'watch' ELSE 'stop' END AS verdict
+FROM ({_DRIFTS})
+"""

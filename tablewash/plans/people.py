@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tablewash import DEFAULT_AS_OF, preset
-from tablewash.operators import identity
+from tablewash.operators import identity, masking
 from tablewash.plans.cleaning import clean_rows
 from tablewash.plans.loading import read_employee_csv
+from tablewash.sources import target as target_io
+from tablewash.tables import materialize, output_location, read_table
 
 
 def person_values() -> list:
@@ -27,3 +29,26 @@ def resolve_employee_identities(spark, data_dir, as_of: str = DEFAULT_AS_OF):
     exports = preset.clean_employees(read_employee_csv(spark, data_dir).select(*preset.RAW_COLUMNS), as_of)
     people = identity.resolve_identities(extract.unionByName(exports), "employee_id", person_values())
     return people.withColumnRenamed("person", "person_id")
+
+
+#: What tells groups of people apart in a masked copy, finest first.
+MASK_LEVELS = [["birth_decade", "state", "department"], ["birth_decade", "department"], ["department"]]
+
+
+def release_masked_employees(spark, data_dir, secret: str = "demo", k: int = 5, location: str | None = None):
+    """A copy of the loaded target for analysts and testers, written as a table of its own.
+
+    Ids become tokens, and birth decade and state are given up where fewer than
+    ``k`` people share them with the department.  ``location`` + ``_counts`` has
+    the number of rows per level of coarsening, NULL for those withheld.
+    """
+    loc = location or output_location(spark, "employees_masked", data_dir)
+    decade = (F.floor(F.year("birth_date") / 10) * 10).cast("int")
+    known = read_table(spark, data_dir, "employees_loaded").select(
+        "employee_id", "manager_id", decade.alias("birth_decade"), "state", "department", "salary_band", "status")
+    coarse = materialize(masking.coarsen(known, "employee_id", MASK_LEVELS, k))
+    target_io.replace_table(coarse.groupBy("level").agg(F.count("*").alias("rows")), loc + "_counts")
+    target_io.replace_table(coarse.where("level is not null").select(
+        masking.token(secret, "employee_id").alias("person"), masking.token(secret, "manager_id").alias("manager"),
+        "birth_decade", "state", "department", "salary_band", "status"), loc)
+    return spark.read.parquet(loc)

@@ -46,3 +46,8 @@ def insert_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
     """Append rows to an existing table, matching its columns by name."""
     table_cols = spark.table(name).columns
     df.select(*table_cols).write.insertInto(name, overwrite=False)
+
+
+def replace_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
+    """Replace all rows of an existing table; its columns, types and properties stay."""
+    df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
