@@ -4,9 +4,9 @@ A text is a weighted set of five-word shingles: how often each occurs, times a
 weight that is lower for shingles many documents share.  Improved consistent
 weighted sampling draws shingles so that two texts agree in a draw with the
 probability of their weighted Jaccard similarity.  Texts that agree in a whole
-band of draws are candidates.  Each bucket compares its texts with the most
-central of them, on the full texts, then with more and more others, until all
-texts of different classes in it are compared.  Links make up the classes.
+band of draws meet in a bucket.  There, texts that agree in enough of all draws
+are compared on all their shingles, unless links already connect them.  Links
+make up the classes.
 """
 
 from __future__ import annotations
@@ -16,24 +16,26 @@ from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from tablewash.operators.identity import connected_components
+from tablewash.operators.lookup import lookup
 from tablewash.tables import materialize
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
 BANDS, ROWS = 12, 4
 #: Shingles are counted in this many counters, and those in a share of 1/COMMON of all documents weigh less.
-COUNTERS, COMMON = 1 << 22, 256
+COUNTERS, COMMON = 1 << 20, 256
 #: Counters that are added up together.
 PAGE = 1 << 12
 RARE_WEIGHT = 1.5
 POOL = 1 << 13
-SALTS = 16
-#: Texts that a bucket compares with all its others: one at first, then this many times more each time, up to a limit.
-MORE_LEADERS, MOST_LEADERS = 4, 1000
+#: Draws in which two texts must agree to be compared; texts alike to SIMILAR miss this once in a million pairs.
+MIN_AGREEING = 20
+#: Texts of a bucket that one task holds at a time.
+BLOCK = 2000
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -84,16 +86,25 @@ def count_shingles(df: DataFrame, text_col: str = "text") -> ShingleWeights:
             if part.any():
                 yield pa.record_batch([pa.array([page]), pa.array([part.tobytes()])], ["page", "held"])
 
-    def add(pages):
-        held, page = np.zeros(1, np.int64), pages["page"][0].as_py()
-        for part in pages["held"]:
-            held = held + np.frombuffer(part.as_py(), np.int32)
+    def add(batches):
+        page, held = None, None
+        for batch in batches:
+            for at, part in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if at != page:
+                    if held is not None:
+                        yield summed(page, held)
+                    page, held = at, np.zeros(PAGE if at >= 0 else 1, np.int64)
+                held += np.frombuffer(part.as_py(), np.int32)
+        if held is not None:
+            yield summed(page, held)
+
+    def summed(page, held):
         at = np.flatnonzero(held >= (2 if page >= 0 else 0))
-        return pa.table({"counter": pa.array(at + page * PAGE, pa.int64()), "n": pa.array(held[at], pa.int64())})
+        return pa.record_batch([pa.array(at + page * PAGE, pa.int64()), pa.array(held[at], pa.int64())], ["counter", "n"])
 
     texts = df.select(df[text_col].cast("string").alias("text")).where("text is not null")
-    totals = materialize(texts.mapInArrow(count, "page long, held binary").groupBy("page")
-                         .applyInArrow(add, "counter long, n long"))
+    pages = texts.mapInArrow(count, "page long, held binary").repartition("page").sortWithinPartitions("page")
+    totals = materialize(pages.mapInArrow(add, "counter long, n long"))
     total = sum(r.n for r in totals.where("counter < 0").collect())
     common = totals.where((F.col("counter") >= 0) & (F.col("n") * COMMON >= total)).toPandas()
     return ShingleWeights(common["counter"].tolist(), (common["n"] / max(total, 1)).tolist())
@@ -108,31 +119,33 @@ def _draws() -> tuple[np.ndarray, ...]:
     return r, 1 / r, rng.random(shape, np.float32), np.log(c)
 
 
-def band_keys(text: str, weights: ShingleWeights) -> list[int]:
-    """One 64-bit key per band; texts agree in a band if they draw the same ROWS shingles there.
+def draw(hashes: np.ndarray, times: np.ndarray, weights: ShingleWeights) -> np.ndarray:
+    """The shingles that consistent weighted sampling draws, one 64-bit number per draw.
 
     For a shingle of weight w every draw has numbers r, c, beta of its own:
     t = floor(ln w / r + beta), and the shingle with the least
     c / exp(r (t - beta) + r) is drawn together with its t.
     """
-    hashes, times = shingles(text)
-    if not len(hashes):
-        return []
     level = np.log(times * weights.of(hashes)).astype(np.float32)[:, None]
     pool = (hashes >> np.uint64(40)) & np.uint64(POOL - 1)
     best = np.full(BANDS * ROWS, np.inf, np.float32)
     drawn = np.zeros(BANDS * ROWS, np.uint64)
+    column = np.arange(BANDS * ROWS)
     for i in range(0, len(hashes), 4096):  # bounds the memory for very long texts
         r, inverse, beta, log_c = (table[pool[i:i + 4096]] for table in _draws())
         t = np.floor(level[i:i + 4096] * inverse + beta)
         value = log_c - r * (t - beta + 1)
         at = value.argmin(0)
-        column = np.arange(BANDS * ROWS)
         least = value[at, column]
         better = least < best
         best[better] = least[better]
         found = hashes[i:i + 4096][at] ^ t[at, column].astype(np.int64).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
         drawn[better] = found[better]
+    return drawn
+
+
+def band_keys(drawn: np.ndarray) -> list[int]:
+    """One 64-bit key per band; texts agree in a band if they draw the same ROWS shingles there."""
     keys = np.arange(BANDS, dtype=np.uint64)
     for row in drawn.reshape(BANDS, ROWS).T:
         keys = (keys ^ row) * np.uint64(0x9E3779B97F4A7C15)
@@ -151,47 +164,112 @@ def similarity(a: tuple, b: tuple, weights: ShingleWeights) -> float:
     return float(max(least / (wa.sum() + wb.sum() - least), len(common) / (len(ha) + len(hb) - len(common))))
 
 
-def _spread_join(rows: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """Join rows with a table of few rows per key, a hot key in SALTS parts."""
-    parts = small.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("salt", F.pmod(F.xxhash64("digest", F.lit(1)), F.lit(SALTS)).cast("int")) \
-        .join(parts, [key, "salt"]).drop("salt")
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """Every text of every bucket that holds several: ``key``, ``digest``, ``draws``, ``n`` texts in it.
+
+    Near-duplicates often meet in many buckets; of buckets that hold the same
+    texts only one is used.
+    """
+    banded = texts.select("digest", F.explode("bands").alias("key"))
+    buckets = banded.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("digest")).alias("x"),
+                                        F.bit_xor(F.xxhash64(F.lit(1), "digest")).alias("y")).where("n > 1")
+    buckets = materialize(buckets.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key", "n"))
+    chosen = lookup(banded, buckets.withColumn("rows", F.col("n")), ["key"], "rows")
+    return materialize(chosen.join(texts.select("digest", "draws", "holder"), "digest"))
+
+
+def _shingle_sets(source: DataFrame, members: DataFrame) -> DataFrame:
+    """``digest`` and ``shingles``, the 32-bit hashes of all shingles, of the texts that ``members`` lists."""
+    @F.arrow_udf("binary")
+    def packed(texts: pa.Array) -> pa.Array:
+        return pa.array([np.repeat(*shingles(t.as_py())).astype(np.uint32).tobytes() for t in texts], pa.binary())
 
+    wanted = members.select(F.col("digest").alias("wanted"), "holder").distinct()
+    held = source.where("text is not null").select("id", F.unhex(F.md5("text")).alias("digest"), "text") \
+        .join(wanted, F.col("id").eqNullSafe(F.col("holder")) & (F.col("digest") == F.col("wanted")))
+    return materialize(held.select("digest", packed("text").alias("shingles")))
 
-def _leaders(banded: DataFrame, n: int) -> DataFrame:
-    """Up to ``n`` texts to compare with all others, for every bucket that holds texts of different classes.
 
-    ``banded`` has a row per text and bucket, with the text's class as
-    ``root``.  Texts whose buckets hold the most texts in all come first: for
-    copies of one text with different edits, the one the others derive from.
-    The largest class of a bucket need not lead, as the others are compared
-    with it.
+def _links(rows: DataFrame, weights: ShingleWeights) -> DataFrame:
+    """Links between the texts of each group, as far as needed to connect all that are alike.
+
+    ``rows`` has a ``group``, whether a text is ``held`` for comparison with all
+    that follow it, its ``digest``, ``root`` (texts of one root are connected
+    already), ``draws`` and ``shingles``.
     """
-    classes = banded.groupBy("key", "root").agg(F.count("*").alias("size"))
-    buckets = classes.groupBy("key").agg(F.sum("size").alias("size"), F.count("*").alias("classes"),
-                                         F.max(F.struct("size", "root")).alias("largest")).where("classes > 1")
-    shared = materialize(_spread_join(banded, buckets, "key"))
-    central = shared.groupBy("digest").agg(F.sum("size").alias("central"))
-    order = Window.partitionBy("key").orderBy(F.desc("central"), "leader")
-    return shared.where("root != largest.root or largest.size = 1").join(central, "digest") \
-        .select("key", F.col("digest").alias("leader"), F.col("root").alias("led_root"), "central") \
-        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= n).drop("place", "central")
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Smallest member of the connected component of every linked digest: ``digest`` and ``root``."""
-    both = materialize(links.select(F.col("digest").alias("a"), F.col("leader").alias("b"))
-                       .union(links.select("leader", "digest")))
-    roots = materialize(both.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("root")))
-    while True:
-        near = both.join(roots.select(F.col("a").alias("b"), F.col("root").alias("other")), "b") \
-            .groupBy("a").agg(F.min("other").alias("other"))
-        step = roots.join(near, "a").select("a", F.least("root", "other").alias("next"), F.col("root").alias("was"))
-        jump = roots.select(F.col("a").alias("next"), F.col("root").alias("beyond"))
-        moved = materialize(step.join(jump, "next").select("a", F.least("next", "beyond").alias("root"), "was"))
-        roots = moved.select("a", "root")
-        if moved.where("root != was").isEmpty():
-            return roots.withColumnRenamed("a", "digest")
+    def unpack(shingles_):
+        return np.unique(np.frombuffer(shingles_, np.uint32).astype(np.uint64), return_counts=True)
+
+    def compare(batches):
+        group, held, n, draws, parent, found = None, [], 0, None, {}, []
+
+        def root(x):
+            while parent.setdefault(x, x) != x:
+                parent[x] = parent[parent[x]]
+                x = parent[x]
+            return x
+
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["group"] != group:
+                    group, held, n, parent = row["group"], [], 0, {}
+                    draws = np.zeros((16, BANDS * ROWS), np.uint32)
+                own, counted = np.frombuffer(row["draws"], np.uint32), None
+                agreeing = (draws[:n] == own).sum(1)
+                near = np.flatnonzero(agreeing >= MIN_AGREEING)
+                for i in near[np.argsort(-agreeing[near], kind="stable")].tolist():
+                    if root(held[i][1]) != root(row["root"]):
+                        counted = counted or unpack(row["shingles"])
+                        if similarity(counted, unpack(held[i][2]), weights) >= SIMILAR:
+                            parent[root(held[i][1])] = root(row["root"])
+                            found.append((row["digest"], held[i][0]))
+                if row["held"]:
+                    if n == len(draws):
+                        draws = np.concatenate([draws, np.zeros_like(draws)])
+                    draws[n] = own
+                    held.append((row["digest"], row["root"], row["shingles"]))
+                    n += 1
+            yield pa.record_batch([pa.array([f[0] for f in found], pa.binary()), pa.array([f[1] for f in found], pa.binary())],
+                                  ["a", "b"])
+            found = []
+
+    groups = rows.select("group", "held", "digest", "root", "draws", "shingles") \
+        .repartition("group").sortWithinPartitions("group", F.desc("held"))
+    return groups.mapInArrow(compare, "a binary, b binary")
+
+
+def link_texts(members: DataFrame, sets: DataFrame, weights: ShingleWeights) -> DataFrame:
+    """Links that connect all alike texts that share a bucket.
+
+    A bucket of over BLOCK texts is dealt out in blocks, and each is compared
+    with the first block; that connects a large group of copies.  Texts not
+    connected to most of their bucket are then compared with all of it, block
+    by block.  Only buckets of very many unlike texts need more than a few
+    copies of a text.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    full = members.join(sets, "digest").withColumn("blocks", blocks) \
+        .withColumn("block", F.pmod(F.xxhash64("digest", "key"), F.col("blocks")).cast("int"))
+    first = full.withColumns({
+        "held": F.col("block") == 0, "root": F.col("digest"),
+        "to": F.explode(F.when(F.col("block") == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block")))})
+    links = materialize(_links(first.withColumn("group", F.struct("key", "to")), weights))
+    large = members.where(F.col("n") > BLOCK)
+    if large.isEmpty():
+        return links
+
+    roots = connected_components(links)
+    rooted = materialize(full.where(F.col("n") > BLOCK).join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+                         .withColumn("root", F.coalesce("root", "digest")))
+    most = rooted.groupBy("key", "root").agg(F.count("*").alias("size")).groupBy("key") \
+        .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.sum("size").alias("size"), F.max("size").alias("main_size"))
+    parted = lookup(rooted, materialize(most.withColumn("rows", F.col("size"))), ["key"], "rows") \
+        .withColumn("parts", F.ceil((F.col("size") - F.col("main_size")) / BLOCK).cast("int")).where("parts > 0")
+    part = F.pmod(F.xxhash64("key", "digest", F.lit(1)), F.col("parts")).cast("int")
+    left = parted.where("root != main").withColumn("part", part).withColumn("to", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    right = parted.withColumn("to", F.col("block")).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rest = left.withColumn("held", F.lit(True)).unionByName(right.withColumn("held", F.lit(False)), allowMissingColumns=True)
+    return links.unionByName(materialize(_links(rest.withColumn("group", F.struct("key", "part", "to")), weights)))
 
 
 def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -204,73 +282,38 @@ def near_duplicate_classes(df: DataFrame, id_col: str = "doc_id", text_col: str
     a class of its own; texts without words are near-duplicates of equal texts
     only.  Repeated ids are rows like any other, and null ids come last.
     """
-    spark = df.sparkSession
     source = df.select(df[id_col].alias("id"), df[text_col].cast("string").alias("text"))
     weights = count_shingles(source)
     kind = source.schema["id"].dataType.simpleString()
 
     def sign(batches):
         for batch in batches:
-            digests, keys = [], []
+            digests, bands, draws = [], [], []
             for text in batch.column(1).to_pylist():
                 digests.append(None if text is None else hashlib.md5(text.encode()).digest())
-                keys.append([] if text is None else band_keys(text, weights))
-            yield pa.record_batch([batch.column(0), pa.array(digests, pa.binary()),
-                                   pa.array(keys, pa.list_(pa.int64()))], ["id", "digest", "bands"])
-
-    rows = materialize(source.mapInArrow(sign, f"id {kind}, digest binary, bands array<long>"))
-    texts = materialize(rows.where("digest is not null").groupBy("digest")
-                        .agg(F.min("id").alias("holder"), F.first("bands").alias("bands")))
-    banded = texts.select("digest", F.explode("bands").alias("key"))
-
-    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        seen = lru_cache(64)(shingles)
-        return pd.Series([similarity(shingles(x), seen(y), weights) for x, y in zip(a, b)], dtype="float64")
-
-    by_text = source.where("text is not null").select("id", F.unhex(F.md5("text")).alias("digest"), "text")
-    links, tried, n = None, None, 1
-    banded = materialize(banded.withColumn("root", F.col("digest")))
-    while True:
-        leaders = materialize(_leaders(banded, n))
-        if leaders.isEmpty():
-            break
-        pairs = _spread_join(banded, leaders, "key").where("root != led_root") \
-            .select(F.least("digest", "leader").alias("digest"), F.greatest("digest", "leader").alias("leader")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["digest", "leader"], "left_anti")
-        pairs = materialize(pairs)
-        tried = pairs if tried is None else tried.union(pairs)
-        wanted = texts.join(pairs.select("digest").union(pairs.select("leader")).distinct(), "digest") \
-            .select(F.col("digest").alias("wanted"), "holder")
-        held = materialize(by_text.join(wanted, F.col("id").eqNullSafe(F.col("holder"))
-                                        & (F.col("digest") == F.col("wanted")))
-                           .select("digest", "text").dropDuplicates(["digest"]))
-        compared = pairs.join(held, "digest") \
-            .join(held.select(F.col("digest").alias("leader"), F.col("text").alias("other")), "leader")
-        found = materialize(compared.where(F.pandas_udf(alike, "double")("text", "other") >= SIMILAR)
-                            .select("digest", "leader"))
-        banded = banded.join(leaders.select("key", F.col("leader").alias("digest")), ["key", "digest"], "left_anti")
-        if not found.isEmpty():
-            links = found if links is None else links.union(found)
-            roots = components(links).withColumnRenamed("root", "joined")
-            banded = banded.join(roots, "digest", "left").select("digest", "key", F.coalesce("joined", "root").alias("root"))
-        banded = materialize(banded)
-        n = min(n * MORE_LEADERS, MOST_LEADERS)
-    return _classes(rows, links)
-
-
-def _classes(rows: DataFrame, links: DataFrame | None) -> DataFrame:
-    """Rows with their class, from the digests and the links between them."""
+                hashes, times = shingles(text or "")
+                drawn = draw(hashes, times, weights) if len(hashes) else None
+                bands.append([] if drawn is None else band_keys(drawn))
+                draws.append(None if drawn is None else (drawn ^ (drawn >> np.uint64(32))).astype(np.uint32).tobytes())
+            yield pa.record_batch([batch.column(0), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                                   pa.array(draws, pa.binary())], ["id", "digest", "bands", "draws"])
+
+    rows = materialize(source.mapInArrow(sign, f"id {kind}, digest binary, bands array<long>, draws binary"))
     order = F.struct(F.col("id").isNull().alias("last"), "id", "digest")
-    texts = rows.where("digest is not null").groupBy("digest").agg(F.min(order).alias("head"))
-    if links is not None:
-        roots = components(links)
-        linked = materialize(texts.join(roots, "digest"))
-        heads = linked.groupBy("root").agg(F.min("head").alias("shared"))
-        linked = _spread_join(linked, heads, "root").select("digest", "shared")
-        texts = texts.join(linked, "digest", "left").select("digest", F.coalesce("shared", "head").alias("head"))
-    classed = _spread_join(rows.where("digest is not null"), texts, "digest")
-    return classed.select("id", "digest", F.col("head.id").alias("class_id"),
-                          (F.col("id").eqNullSafe(F.col("head.id")) & (F.col("digest") == F.col("head.digest")))
-                          .alias("first")) \
+    texts = materialize(rows.where("digest is not null").groupBy("digest")
+                        .agg(F.min("id").alias("holder"), F.min(order).alias("head"), F.count("*").alias("copies"),
+                             F.first("bands").alias("bands"), F.first("draws").alias("draws")))
+    members = _shared_buckets(texts)
+    links = link_texts(members, _shingle_sets(source, members), weights)
+
+    roots = materialize(connected_components(links))
+    heads = texts.select("digest", "head", "copies")
+    rooted = materialize(heads.join(roots.withColumnRenamed("node", "digest"), "digest", "left")
+                         .withColumn("root", F.coalesce("root", "digest")))
+    shared = materialize(rooted.groupBy("root").agg(F.min("head").alias("first_head"), F.count("*").alias("n")))
+    classed = materialize(lookup(rooted.select("digest", "root", "copies"), shared, ["root"], "n").drop("root"))
+    found = lookup(rows.where("digest is not null").select("id", "digest"), classed, ["digest"], "copies")
+    head = F.col("first_head")
+    return found.select("id", "digest", head["id"].alias("class_id"),
+                        (F.col("id").eqNullSafe(head["id"]) & (F.col("digest") == head["digest"])).alias("first")) \
         .union(rows.where("digest is null").select("id", "digest", F.col("id").alias("class_id"), F.lit(True)))

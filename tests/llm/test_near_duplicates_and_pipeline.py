@@ -55,9 +55,11 @@ def test_classes_equal_brute_force(spark):
     assert {r.id: r.class_id for r in got.collect()} == brute_classes(rows)
 
 
-def test_every_pair_in_a_bucket_is_compared(spark, monkeypatch):
+@pytest.mark.parametrize("block", [2000, 7])
+def test_every_pair_in_a_bucket_is_compared(spark, monkeypatch, block):
     """Made-up texts that share a long passage, every second one with a near copy, all in one bucket."""
-    monkeypatch.setattr(nd, "band_keys", lambda text, weights: [1])
+    monkeypatch.setattr(nd, "band_keys", lambda drawn: [1])
+    monkeypatch.setattr(nd, "BLOCK", block)
     passage = " ".join(f"p{i}" for i in range(120))
     texts = [f"{passage} {t}" for seed in range(20) for t in family(seed, 1 + seed % 2, words=60, edits=2)]
     rows = list(enumerate(texts))
@@ -80,7 +82,7 @@ def test_draws_agree_as_often_as_texts_are_alike():
     agreed, expected = [], []
     for seed in range(150):
         a, b = family(seed, 2, words=300, edits=20)
-        keys = [nd.band_keys(t, weights) for t in (a, b)]
+        keys = [nd.band_keys(nd.draw(*nd.shingles(t), weights)) for t in (a, b)]
         agreed.append(np.mean([x == y for x, y in zip(*keys)]))
         expected.append(nd.similarity(nd.shingles(a), nd.shingles(b), weights) ** nd.ROWS)
     assert np.mean(agreed) == pytest.approx(np.mean(expected), abs=0.04)
