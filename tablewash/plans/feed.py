@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewash import DEFAULT_AS_OF, preset
-from tablewash.operators import headcount, history, merge
+from tablewash.operators import daily_profile, headcount, history, merge
 from tablewash.sources import target as target_io
 from tablewash.tables import output_location, read_table
 
@@ -68,7 +69,6 @@ def apply_feed_to_target(spark, data_dir, as_of: str = DEFAULT_AS_OF,
 
 def approx_changed_employees_per_day(spark, data_dir, lg_k: int = 14):
     """Distinct employee id texts changed per day, estimated with HLL sketches."""
-    from pyspark.sql import functions as F
     from tablewash.operators.sketches import approx_distinct
     return (feed(spark, data_dir)
             .groupBy(F.to_date("changed_at").alias("change_date"))
@@ -93,3 +93,30 @@ def headcount_restatement(spark, data_dir):
 def workforce_flow_by_quarter(spark, data_dir):
     """Quarterly workforce statement per department, from the loaded target on."""
     return headcount.workforce_flow(feed(spark, data_dir), read_table(spark, data_dir, "employees_loaded"))
+
+
+def incremental_feed_profile(spark, data_dir, from_day=None, to_day=None, location: str | None = None) -> DataFrame:
+    """Profile of the records that upserts brought between two arrival days, both included.
+
+    Days profiled before are read from ``location``; only changes of the others
+    are read from the feed, and their profiles stored.  Without days the
+    profile covers the whole feed.  Profile a day when it is over, as it isn't
+    read again.
+    """
+    loc = location or output_location(spark, "feed_profiles", data_dir)
+    changes = feed(spark, data_dir)
+    span = changes.agg(F.min("received_at").cast("date").alias("first"), F.max("received_at").cast("date").alias("last")).first()
+    first, last = from_day or span["first"], to_day or span["last"]
+    parts = daily_profile.stored_parts(spark, loc)
+    if first is None:
+        return daily_profile.merged_profile(parts.where("false"))
+    stored = {r.day for r in parts.select("day").distinct().collect()}
+    arrived = F.lit(False)
+    for start, end in daily_profile.missing_days(first, last, stored):
+        until = F.date_add(F.lit(end), 1).cast("timestamp_ntz")
+        arrived |= (F.col("received_at") >= F.lit(start).cast("timestamp_ntz")) & (F.col("received_at") < until)
+    new = history.dedupe_redeliveries(changes.where(arrived)).where(history.op_kind() == "upsert") \
+        .withColumn("day", F.to_date("received_at"))
+    daily_profile.partial_profiles(new, "day", history.RECORD_COLUMNS, "salary") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(loc)
+    return daily_profile.merged_profile(daily_profile.stored_parts(spark, loc).where(F.col("day").between(F.lit(first), F.lit(last))))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewash import DEFAULT_AS_OF, DEFAULT_LOADED_AT, preset
 from tablewash import functions as R
 from tablewash.operators import cleaning as clean_ops
-from tablewash.operators import constraints, drift, merge
+from tablewash.operators import constraints, drift, merge, spelling
 from tablewash.plans.cleaning import clean_rows, raw_employees
 from tablewash.sources import csv as csv_io
 from tablewash.sources import target as target_io
@@ -284,3 +284,20 @@ def extract_drift_gate(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     if report.where("verdict = 'stop'").isEmpty():
         target_io.replace_table(clean, location or output_location(spark, "employees_target_gated", data_dir))
     return report
+
+
+CATEGORY_COLUMNS = ["department", "state", "status"]
+
+
+def repair_category_spellings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The value that every department, state and status text of the extract means.
+
+    Writes the extract with the clear cases repaired to ``location`` and the
+    texts left as they are to ``location`` + ``_unrepaired``.
+    """
+    loc = location or output_location(spark, "employees_raw_repaired", data_dir)
+    raw = raw_employees(spark, data_dir)
+    nearest = materialize(spelling.nearest_values(raw, read_table(spark, data_dir, "employees_loaded"), CATEGORY_COLUMNS))
+    target_io.replace_table(spelling.repaired(raw, nearest, CATEGORY_COLUMNS), loc)
+    target_io.replace_table(nearest.where("nearest is null or tied"), loc + "_unrepaired")
+    return nearest
