@@ -58,6 +58,7 @@ class Chunk:
     heading: bool
     path: tuple
     labelled: bool
+    marked: tuple  # elements around it that only their name, or being a form, marks as side matter
 
 
 @dataclass
@@ -78,26 +79,38 @@ def _is_side(name: str, attrs: str, inside_content: bool) -> bool:
     return bool(words & SIDE_NAMES) or bool(words & PAGE_HEADER) and not inside_content
 
 
-def read_page(page: str, weights: Weights):
-    """Yield chunks of text, and tag names with their score, in page order."""
-    stack, block, number = [], 0, 0  # of open elements: name, id, side matter, content
+def _by_name_only(name: str) -> bool:
+    """Whether side matter of this kind may as well be a wrapper around the whole page."""
+    return name == "form" or name not in SIDE_ELEMENTS and name not in PAGE_HEADER
+
+
+def read_page(page: str, weights: Weights, wrappers: frozenset = frozenset()):
+    """Yield chunks of text, and tag names with their score, in page order.
+
+    ``wrappers`` has the numbers of elements that are not side matter, whatever their names say.
+    """
+    stack, block, number = [], 0, 0  # of open elements: name, id, side matter, content, marked by name only
+    begun = over = False  # what follows the end of a page that has text is side matter
     for token in TOKEN.finditer(page):
         text, name = token["text"], token["name"]
         if text is not None:
             words = len(text.split())
-            top = stack[-1] if stack else ("", 0, False, False)
-            yield Chunk(text, block, words * (-weights.word if top[2] else weights.word), top[2],
+            top = stack[-1] if stack else ("", 0, False, False, ())
+            side = top[2] or over
+            begun = begun or words > 0 and not side
+            yield Chunk(text, block, words * (-weights.word if side else weights.word), side,
                         any(e[0] in HEADINGS for e in stack[-3:]),
-                        tuple(e[1] for e in stack if e[0] not in TEXT_BLOCKS and e[0] not in INLINE), top[3])
+                        _containers(stack), top[3], top[4])
         elif name is not None:
             name = name.lower()
             if name == "br":
-                yield Chunk(" ", block, 0.0, bool(stack and stack[-1][2]), False, (), False)
+                yield Chunk(" ", block, 0.0, bool(stack and stack[-1][2]), False, _containers(stack), False, ())
                 continue
             if name not in INLINE:
                 block += 1
             yield name, weights.tags.get(name, weights.tag), bool(stack and stack[-1][3])
             if token["end"]:
+                over = over or begun and name == "html"
                 if any(e[0] == name for e in stack):
                     while stack.pop()[0] != name:
                         pass
@@ -107,15 +120,41 @@ def read_page(page: str, weights: Weights):
                     if at is not None and all(e[0] in INLINE for e in stack[at + 1:]):
                         del stack[at:]
                 if len(stack) == MAX_DEPTH:
-                    continue
+                    stack.pop()
                 number += 1
-                side, content = (stack[-1][2], stack[-1][3]) if stack else (False, False)
-                stack.append((name, number, side or _is_side(name, token["attrs"], content),
-                              content or name in CONTENT))
+                side, content, marked = stack[-1][2:] if stack else (False, False, ())
+                own = number not in wrappers and _is_side(name, token["attrs"], content)
+                if own and _by_name_only(name):
+                    marked += (number,)
+                stack.append((name, number, side or own, content or name in CONTENT, marked))
         elif token["raw"] is None:
             continue
 
 
+def _containers(stack: list) -> tuple:
+    return tuple(e[1] for e in stack if e[0] not in TEXT_BLOCKS and e[0] not in INLINE)
+
+
+def _wrappers(tokens: list) -> frozenset:
+    """Elements that look like side matter but hold the page's content.
+
+    That is the first ``article`` or ``main`` or, on pages with nothing but side
+    matter, over half of all words.
+    """
+    texts = [t for t in tokens if isinstance(t, Chunk) and t.text.strip()]
+    first = next((t for t in texts if t.labelled), None)
+    if first is not None:
+        return frozenset(first.marked)
+    if any(not t.side for t in texts):
+        return frozenset()
+    held: dict[int, int] = {}
+    for t in texts:
+        for number in t.marked:
+            held[number] = held.get(number, 0) + len(t.text.split())
+    half = sum(len(t.text.split()) for t in texts) / 2
+    return frozenset(number for number, words in held.items() if words > half)
+
+
 def best_stretch(scores: list[float]) -> tuple[int, int]:
     """Start and end (exclusive) of the contiguous stretch with the highest sum; empty if none is positive."""
     best, found, total, start = 0.0, (0, 0), 0.0, 0
@@ -131,6 +170,9 @@ def best_stretch(scores: list[float]) -> tuple[int, int]:
 def main_text(page: str | None, weights: Weights) -> str:
     """Blocks of the main text, joined by empty lines; empty if there is none."""
     tokens = list(read_page(page or "", weights))
+    wrappers = _wrappers(tokens)
+    if wrappers:
+        tokens = list(read_page(page or "", weights, wrappers))
     start, end = best_stretch([t.score if isinstance(t, Chunk) else t[1] for t in tokens])
     inside = [t for t in tokens[start:end] if isinstance(t, Chunk) and t.text.strip() and not t.side]
     if not inside:
@@ -143,7 +185,7 @@ def main_text(page: str | None, weights: Weights) -> str:
     holder = inside[0].path[:shared]
     if len(holder) > 2:  # more than html and body hold it: all of that element is text
         chosen = [t for t in tokens if isinstance(t, Chunk) and not t.side
-                  and (t.path[:shared] == holder or not t.path)]
+                  and t.path[:shared] == holder]
     else:
         while start and (not isinstance(tokens[start - 1], Chunk) or tokens[start - 1].heading
                          or not tokens[start - 1].text.strip()):

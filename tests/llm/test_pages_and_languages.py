@@ -127,3 +127,29 @@ def test_articles_of_labelled_pages_come_back_whole(spark):
 def test_weights_without_labelled_pages(spark):
     none = spark.createDataFrame([(1, None), (2, "<p>x")], "page_id int, html string")
     assert html_text.fit_weights(none) == html_text.Weights()
+
+
+ARTICLE = "<p>One long paragraph tells what the page is about, word for word.</p><p>Another<br>one ends it.</p>"
+ARTICLE_TEXT = "One long paragraph tells what the page is about, word for word.\n\nAnother one ends it."
+
+
+@pytest.mark.parametrize("wrapper", ["div class='layout has-sidebar'", "div id='search-result-page'", "form id='aspnetForm'",
+                                     "div class='widget'", "section class='with-comments'", "div"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_named_like_side_matter_hold_the_article(wrapper, inner):
+    page = (f"<html><body><nav><a>Home</a> <a>News</a></nav><{wrapper}><{inner}>{ARTICLE}</{inner}>"
+            f"<div class='sidebar'>Read more news here</div></{wrapper.split()[0]}><footer>All rights reserved</footer></body></html>")
+    assert html_text.main_text(page, html_text.Weights()) == ARTICLE_TEXT
+
+
+def test_reader_comments_stay_out():
+    comment = "<article class='comment-body'><p>" + "I have a lot to say about this. " * 20 + "</p></article>"
+    page = f"<html><body><article>{ARTICLE}</article><div id='comments'>{comment * 5}</div></body></html>"
+    assert html_text.main_text(page, html_text.Weights()) == ARTICLE_TEXT
+
+
+def test_text_after_the_page_and_deep_menus_stay_out():
+    page = f"<html><body><div><article>{ARTICLE}</article></div></body></html><p>Served in 12 ms</p>"
+    assert html_text.main_text(page, html_text.Weights()) == ARTICLE_TEXT
+    deep = f"<html><body><article>{ARTICLE}{'<div>' * 600}<nav>Home News Contact</nav></article></body></html>"
+    assert html_text.main_text(deep, html_text.Weights()) == ARTICLE_TEXT
