@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash import DEFAULT_AS_OF, preset
-from tablewash.operators import analytics, constraints, reports
+from tablewash.operators import analytics, constraints, dependencies, reports
 from tablewash.tables import read_table
 
 
@@ -130,3 +130,8 @@ def impute_missing_salary(spark, data_dir):
     """Pay predicted from title, department, tenure and state for rows without it."""
     from tablewash.operators import impute
     return impute.impute_missing_salary(loaded(spark, data_dir))
+
+
+def discover_keys_and_dependencies(spark, data_dir):
+    """What identifies a row of the loaded target, and which columns follow from others."""
+    return dependencies.keys_and_dependencies(loaded(spark, data_dir).select(*preset.TARGET_COLUMNS))
