@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tablewash import preset
 from tablewash.functions import lenient_int, normalize_email, parse_date
+from tablewash.operators.lookup import lookup
 from tablewash.operators.profile import funnel_rows
 from tablewash.operators.rows import ordering_struct
+from tablewash.tables import materialize
 
 COPIES_AT_ONCE = 1000
 
@@ -67,8 +69,8 @@ def classify_raw_rows(raw: DataFrame, as_of: str, key: str = "employee_id") -> D
     """Every raw row with the reason the cleaning job rejects it (NULL if kept).
 
     Exact copies are counted first (one row per distinct row, map-side
-    combined); a second aggregate finds each id's survivor, and the two
-    meet in a join on the id.  A distinct row then stands for its copies:
+    combined); a second aggregate finds each id's survivor, which all its rows
+    look up, those without an id too.  A distinct row then stands for its copies:
     the survivor keeps one (rejected later only as a future hire or for a
     missing field) and every other copy is a ``duplicate``.  Copies are
     expanded back from their counts at the end, so neither a hot id nor a
@@ -76,11 +78,11 @@ def classify_raw_rows(raw: DataFrame, as_of: str, key: str = "employee_id") -> D
     """
     cols = raw.columns
     others = [c for c in cols if c != key]
-    copies = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
-    best = copies.groupBy(key).agg(F.min(ordering_struct(others)).alias("__best"))
-    tagged = copies.alias("c").join(best.alias("b"),
-                                    F.col(f"c.{key}").eqNullSafe(F.col(f"b.{key}")))
-    tagged = tagged.select(*[F.col(f"c.{c}").alias(c) for c in cols], "__copies",
+    copies = materialize(raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies")))
+    best = materialize(copies.groupBy(key).agg(F.min(ordering_struct(others)).alias("__best"),
+                                               F.count(F.lit(1)).alias("__rows")))
+    tagged = lookup(copies, best, [key], "__rows")
+    tagged = tagged.select(*cols, "__copies",
                            ordering_struct(others).eqNullSafe(F.col("__best")).alias("__survivor"))
     kept = F.col("__survivor").cast("int")
     fate = (F.when(F.col("hire_date") > F.lit(as_of), "future_hire")

@@ -171,15 +171,18 @@ def _missing_required_after_cleaning() -> Column:
 
 
 def quarantine_reasons(feed: DataFrame, as_of: str) -> DataFrame:
-    """Every distinct change that cannot be applied, with its first reason."""
-    d = dedupe_redeliveries(feed)
+    """Every distinct change that cannot be applied, with its first reason.
+
+    Redeliveries are equal in all columns, so they are removed last, from the
+    few changes that are left.
+    """
     kind = op_kind()
     reason = (F.when(lenient_int("employee_id").isNull(), "bad_id")
                .when(~kind.isin("upsert", "delete"), "bad_op")
                .when((kind == "upsert") & (F.col("hire_date") > F.lit(as_of)), "future_hire")
                .when((kind == "upsert") & _missing_required_after_cleaning(), "missing_required"))
-    return d.select("change_id", "employee_id", reason.alias("reason")) \
-            .where(F.col("reason").isNotNull())
+    return dedupe_redeliveries(feed.select("change_id", "employee_id", reason.alias("reason"))
+                               .where(F.col("reason").isNotNull()))
 
 
 def daily_quality(feed: DataFrame, as_of: str) -> DataFrame:

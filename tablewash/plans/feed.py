@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash import DEFAULT_AS_OF, preset
-from tablewash.operators import daily_profile, headcount, history, merge
+from tablewash.operators import daily_profile, headcount, history, merge, reconcile
 from tablewash.sources import target as target_io
-from tablewash.tables import output_location, read_table
+from tablewash.tables import materialize, output_location, read_table
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +120,14 @@ def incremental_feed_profile(spark, data_dir, from_day=None, to_day=None, locati
     daily_profile.partial_profiles(new, "day", history.RECORD_COLUMNS, "salary") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(loc)
     return daily_profile.merged_profile(daily_profile.stored_parts(spark, loc).where(F.col("day").between(F.lit(first), F.lit(last))))
+
+
+def reconcile_source_systems(spark, data_dir, as_of: str = DEFAULT_AS_OF, location: str | None = None) -> DataFrame:
+    """On which fields the sending systems disagree about the same employees.
+
+    Every disagreement is written to ``location`` with the employee, the column
+    and both values.
+    """
+    compared = materialize(reconcile.compared_views(reconcile.source_views(feed(spark, data_dir), as_of)))
+    target_io.replace_table(compared.where("not value_a <=> value_b"), location or output_location(spark, "feed_disagreements", data_dir))
+    return reconcile.disagreements(compared)

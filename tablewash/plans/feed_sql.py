@@ -230,3 +230,16 @@ SELECT quarter_start, department, sum(opening)::BIGINT AS opening, sum(joined)::
        sum(closing)::BIGINT AS closing
 FROM sides GROUP BY 1, 2
 """
+
+_CLEAN_RULES = {"first_name": _PROPER, "last_name": _PROPER, "email": _EMAIL, "hire_date": _DATE, "department": _DEPT,
+                "salary": _MONEY, "manager_id": _INT, "birth_date": _DATE, "status": _STATUS}
+_FIELDS = ", ".join(f"{{'c': '{c}', 'v': ({rule(_CLEAN_RULES.get(c, '{0}'), c)})::VARCHAR}}" for c in _RECORD.split(", "))
+
+RECONCILE_SOURCE_SYSTEMS_SQL = f"""
+WITH latest AS (SELECT DISTINCT ON (eid, source) * FROM {_VALID} ORDER BY eid, source, changed_at DESC, change_id DESC),
+fields AS (SELECT eid, source, u.c, u.v FROM (SELECT eid, source, unnest([{_FIELDS}]) AS u FROM latest WHERE kind = 'upsert'))
+SELECT a.source AS source_a, b.source AS source_b, a.c AS column_name, count(*) AS shared,
+       count(*) FILTER (WHERE a.v <> b.v) AS differing, count(*) FILTER (WHERE a.v IS NOT NULL AND b.v IS NULL) AS only_a,
+       count(*) FILTER (WHERE a.v IS NULL AND b.v IS NOT NULL) AS only_b
+FROM fields a JOIN fields b ON a.eid = b.eid AND a.c = b.c AND a.source < b.source GROUP BY 1, 2, 3
+"""

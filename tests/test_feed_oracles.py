@@ -17,6 +17,7 @@ CASES = [
     (J.headcount_at_time, S.HEADCOUNT_AT_TIME_SQL),
     (J.feed_quarantine, S.FEED_QUARANTINE_SQL),
     (J.feed_daily_quality, S.FEED_DAILY_QUALITY_SQL),
+    (J.reconcile_source_systems, S.RECONCILE_SOURCE_SYSTEMS_SQL),
 ]
 
 
@@ -50,3 +51,9 @@ def test_monthly_headcount_matches_reference_sql(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(J.headcount_by_department_monthly(spark, data_dir), duck(data_dir),
                 S.HEADCOUNT_BY_DEPARTMENT_MONTHLY_SQL)
+
+
+def test_failing_changes_are_filtered_before_redeliveries_are_removed(spark):
+    data_dir = os.path.join(data_root(), "odd")
+    plan = J.feed_quarantine(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Filter")  # the plan's last step comes first

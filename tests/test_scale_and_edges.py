@@ -113,3 +113,14 @@ def test_refreshed_target_matches_sql(spark, folder, scratch_dir):
     data_dir = os.path.join(data_root(), folder)
     got = loading.refresh_derived_columns(spark, data_dir, location=scratch_dir + "/t")
     assert_same(got, duck(data_dir), loading_sql.REFRESH_DERIVED_COLUMNS_SQL)
+
+
+def test_many_rows_without_an_id_are_classified(spark, monkeypatch):
+    from tablewash import preset
+    from tablewash.operators import cleaning, lookup
+    monkeypatch.setattr(lookup, "HOT", 3)
+    rows = [(None, f"name{i % 90}", *[None] * 13) for i in range(200)] + [("7", "x", *[None] * 13), ("7", "y", *[None] * 13)]
+    got = cleaning.classify_raw_rows(spark.createDataFrame(rows, preset.RAW_SCHEMA), "2026-01-01").collect()
+    assert len(got) == len(rows)
+    assert sorted(r.reason for r in got if r.employee_id is None) == ["duplicate"] * 199 + ["missing_required"]
+    assert sorted((r.first_name, r.reason) for r in got if r.employee_id) == [("x", "missing_required"), ("y", "duplicate")]
