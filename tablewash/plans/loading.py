@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewash import DEFAULT_AS_OF, DEFAULT_LOADED_AT, preset
 from tablewash import functions as R
 from tablewash.operators import cleaning as clean_ops
-from tablewash.operators import constraints, drift, merge, spelling
+from tablewash.operators import completion, constraints, drift, merge, rows, spelling
 from tablewash.plans.cleaning import clean_rows, raw_employees
 from tablewash.sources import csv as csv_io
 from tablewash.sources import target as target_io
@@ -301,3 +301,23 @@ def repair_category_spellings(spark: SparkSession, data_dir: str, location: str
     target_io.replace_table(spelling.repaired(raw, nearest, CATEGORY_COLUMNS), loc)
     target_io.replace_table(nearest.where("nearest is null or tied"), loc + "_unrepaired")
     return nearest
+
+
+def clean_employees_with_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+                                 location: str | None = None) -> DataFrame:
+    """Clean the extract, but fill missing or unusable values from the change feed first.
+
+    Employees with a broken address or date are kept if the feed knows a good
+    one.  ``location`` + ``_fills`` has every value filled in and the change it
+    came from, ``location`` + ``_rescued`` the number of rows kept only by that.
+    """
+    loc = location or output_location(spark, "employees_completed", data_dir)
+    survivors = rows.drop_future(rows.dedupe(raw_employees(spark, data_dir), ["employee_id"]), "hire_date", as_of)
+    cleaned = preset.clean_values(survivors)
+    complete = rows.missing_any(preset.REQUIRED_COLUMNS)
+    latest = completion.latest_values(read_table(spark, data_dir, "employee_feed"), as_of)
+    filled = materialize(completion.completed(cleaned.withColumn("was_complete", ~complete), latest))
+    kept = rows.require(filled, preset.REQUIRED_COLUMNS)
+    target_io.replace_table(filled.select("employee_id", F.inline("filled")), loc + "_fills")
+    target_io.replace_table(kept.agg(F.count_if(~F.col("was_complete")).alias("rows")), loc + "_rescued")
+    return preset.derive_columns(kept, as_of)

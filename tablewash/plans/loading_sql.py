@@ -2,6 +2,7 @@
 
 from tablewash import preset
 from tablewash.plans.cleaning_sql import (
+    _CLEANED,
     _AGE,
     _BAND,
     _DATE,
@@ -172,3 +173,27 @@ WITH clean AS MATERIALIZED ({CLEAN_EMPLOYEES_SQL})
 SELECT *, CASE WHEN drift < 0.1 THEN 'ok' WHEN drift < 0.25 THEN 'watch' ELSE 'stop' END AS verdict
 FROM ({_DRIFTS})
 """
+
+_FILLED = ["first_name", "last_name", "email", "hire_date", "job_title", "department", "salary", "address", "city", "state",
+           "zip_code", "birth_date"]
+
+
+# The column rules are the same for the feed's upserts as for the extract.
+_UPSERTS = "SELECT changed_at, change_id," + _CLEANED.split("FROM (")[0].replace("SELECT", "", 1) \
+    + " FROM employee_feed WHERE lower(op) = 'upsert'"
+
+
+def _missing(column):
+    return f"coalesce(trim({column}::VARCHAR, ' '), '') = ''"
+
+
+_COMPLETED = f"""
+SELECT r.* REPLACE ({', '.join(f"CASE WHEN {_missing('r.' + c)} THEN coalesce(h.{c}, r.{c}) ELSE r.{c} END AS {c}" for c in _FILLED)})
+FROM ({_CLEANED}) r LEFT JOIN (
+  SELECT employee_id, {', '.join(
+      f"arg_max({c}, (changed_at, change_id)) FILTER (WHERE NOT {_missing(c)}"
+      + (" AND hire_date <= DATE '2026-01-01'" if c == "hire_date" else "") + f") AS {c}" for c in _FILLED)}
+  FROM ({_UPSERTS}) WHERE employee_id IS NOT NULL GROUP BY employee_id) h ON r.employee_id = h.employee_id
+"""
+
+CLEAN_EMPLOYEES_WITH_HISTORY_SQL = CLEAN_EMPLOYEES_SQL.replace(_CLEANED, _COMPLETED)

@@ -74,7 +74,12 @@ def clean_columns(df: DataFrame, as_of: str = DEFAULT_AS_OF, keep=()) -> DataFra
     The two ``withColumns`` steps (clean, then derive) collapse into one
     projection under Catalyst.
     """
-    cleaned = df.withColumns({
+    return derive_columns(clean_values(df), as_of, keep)
+
+
+def clean_values(df: DataFrame) -> DataFrame:
+    """Raw text rows with every value cleaned in place, and nothing derived yet."""
+    return df.withColumns({
         "first_name": R.proper_case("first_name"),
         "last_name": R.proper_case("last_name"),
         "email": R.normalize_email("email"),
@@ -86,6 +91,10 @@ def clean_columns(df: DataFrame, as_of: str = DEFAULT_AS_OF, keep=()) -> DataFra
         "employee_id": R.lenient_int("employee_id"),
         "manager_id": R.lenient_int("manager_id"),
     })
+
+
+def derive_columns(cleaned: DataFrame, as_of: str = DEFAULT_AS_OF, keep=()) -> DataFrame:
+    """The 20 clean columns from cleaned values, then those of ``keep``."""
     derived = cleaned.withColumns({
         "age": R.whole_years("birth_date", as_of),
         "tenure_years": R.fractional_years("hire_date", as_of),

@@ -1,4 +1,4 @@
-"""Loads that enforce rules or stop on drift, and the masked copy."""
+"""Loads that enforce rules, stop on drift or complete values, and the masked copy."""
 
 import os
 import random
@@ -102,3 +102,16 @@ def test_nothing_to_mask(spark):
     df = spark.createDataFrame([(1, "x", None)], "id int, a string, b string")
     assert [r.level for r in masking.coarsen(df, "id", [["a", "b"], ["a"]], 2).collect()] == [None]
     assert masking.coarsen(df.where("false"), "id", [["a", "b"], ["a"]], 2).count() == 0
+
+
+def test_values_completed_from_the_feed(spark, data_dir, scratch_dir, monkeypatch):
+    loc = f"{scratch_dir}/c"
+    got = J.clean_employees_with_history(spark, data_dir, location=loc)
+    assert_same(got, duck(data_dir), S.CLEAN_EMPLOYEES_WITH_HISTORY_SQL)
+    before = cleaning.clean_employees(spark, data_dir)
+    assert spark.read.parquet(loc + "_rescued").first()["rows"] == got.count() - before.count() > 0
+    assert spark.read.parquet(loc + "_fills").where("value is null or change_id is null").count() == 0
+
+    read = J.read_table
+    monkeypatch.setattr(J, "read_table", lambda s, d, name: read(s, d, name).where("false" if name == "employee_feed" else "true"))
+    assert rows_of(J.clean_employees_with_history(spark, data_dir, location=loc)) == rows_of(before)
