@@ -118,7 +118,7 @@ def incremental_feed_profile(spark, data_dir, from_day=None, to_day=None, locati
     new = history.dedupe_redeliveries(changes.where(arrived)).where(history.op_kind() == "upsert") \
         .withColumn("day", F.to_date("received_at"))
     daily_profile.partial_profiles(new, "day", history.RECORD_COLUMNS, "salary") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(loc)
+        .repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(loc)
     return daily_profile.merged_profile(daily_profile.stored_parts(spark, loc).where(F.col("day").between(F.lit(first), F.lit(last))))
 
 
