@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.operators.hierarchy import salted_semi
+from tablewash.operators.hierarchy import shuffled
 
 
 def department_salary_stats(df: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def direct_report_counts(df: DataFrame) -> DataFrame:
               .agg(F.count_distinct("employee_id").alias("direct_reports")))
     ids = df.where(F.col("employee_id").isNotNull()).select(
         F.col("employee_id").alias("manager_id")).distinct().withColumn("present", F.lit(True))
-    return refs.join(ids, "manager_id", "left").select(
+    return refs.join(shuffled(ids), "manager_id", "left").select(
         "manager_id", F.col("direct_reports").cast("long"),
         F.coalesce(F.col("present"), F.lit(False)).alias("manager_present"))
 
@@ -80,4 +80,4 @@ def orphan_manager_refs(df: DataFrame) -> DataFrame:
     ids = df.where(F.col("employee_id").isNotNull()).select(
         F.col("employee_id").alias("manager_id")).distinct()
     pairs = df.where(F.col("manager_id").isNotNull()).select("employee_id", "manager_id").distinct()
-    return salted_semi(pairs, ids, "manager_id", "employee_id", "left_anti").select("employee_id", "manager_id")
+    return pairs.join(shuffled(ids), "manager_id", "left_anti").select("employee_id", "manager_id")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from tablewash.tables import materialize
 
 MAX_ROUNDS = 64  # 2**64 steps: longer than any chain a table can hold
-SALTS = 16
 
 
 def manager_graph(df: DataFrame, node: str = "employee_id", parent: str = "manager_id") -> DataFrame:
@@ -28,20 +27,19 @@ def manager_graph(df: DataFrame, node: str = "employee_id", parent: str = "manag
     per_node = materialize(df.where(F.col(node).isNotNull()).groupBy(F.col(node).alias("id"))
                            .agg(F.min(parent).alias("cand")))
     led = per_node.where(F.col("cand").isNotNull())
-    known = led.select("cand").distinct().join(per_node.select(F.col("id").alias("cand")), "cand", "left_semi")
-    found = salted_semi(led, known, "cand", "id").select("id", F.col("cand").alias("mgr"))
-    return per_node.select("id").join(found, "id", "left")
+    found = led.join(shuffled(per_node.select(F.col("id").alias("cand"))), "cand", "left_semi")
+    return per_node.select("id").join(shuffled(found.select("id", F.col("cand").alias("mgr"))), "id", "left")
 
 
-def salted_semi(rows: DataFrame, keys: DataFrame, key: str, spread_by: str, how: str = "left_semi") -> DataFrame:
-    """Rows whose ``key`` is (or with ``left_anti`` is not) in ``keys``, which has each key once.
+def shuffled(nodes: DataFrame) -> DataFrame:
+    """``nodes`` for a join that shuffles both sides.
 
-    Rows of one key are dealt to SALTS tasks by ``spread_by``, so a manager
-    named by a third of all rows does not fill one task.
+    A table with a row per employee is never broadcast: Spark estimates its
+    size from compressed files and a few columns, far below what the driver
+    would have to hold.  Adaptive execution splits the rows of a manager whom
+    many name.
     """
-    salted = rows.withColumn("__salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
-    parts = keys.select(key, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__salt"))
-    return salted.join(parts, [key, "__salt"], how).drop("__salt")
+    return nodes.hint("merge")
 
 
 def _cp(df: DataFrame) -> DataFrame:

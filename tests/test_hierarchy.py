@@ -5,7 +5,8 @@ import os
 import pytest
 
 from tablewash.operators import hierarchy
-from tablewash.plans import hierarchy as J, hierarchy_sql as S
+from tablewash.plans import hierarchy as J, hierarchy_sql as S, target_reports
+from tablewash.tables import materialize
 from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
@@ -126,3 +127,20 @@ def test_span_by_level_matches_reference_sql(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     assert_same(J.manager_span_by_level(spark, data_dir), duck(data_dir),
                 S.MANAGER_SPAN_BY_LEVEL_SQL)
+
+
+@pytest.mark.parametrize("job", [
+    target_reports.orphan_manager_refs,
+], ids=lambda job: job.__name__)
+def test_employees_are_never_broadcast(spark, monkeypatch, job):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(hierarchy, "materialize", noted)
+    monkeypatch.setattr(J, "materialize", noted)
+    noted(job(spark, os.path.join(data_root(), "sf0.01")))
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
