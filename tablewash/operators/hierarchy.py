@@ -68,7 +68,7 @@ def chain_to_root(graph: DataFrame) -> DataFrame:
         t = state.select(F.col("id").alias("anc"), F.col("anc").alias("t_anc"),
                          F.col("dist").alias("t_dist"), F.col("fin").alias("t_fin"),
                          F.col("root").alias("t_root"))
-        moving = state.where(~F.col("fin")).join(t, "anc", "inner").select(
+        moving = state.where(~F.col("fin")).join(shuffled(t), "anc", "inner").select(
             "id", F.col("t_anc").alias("anc"), (F.col("dist") + F.col("t_dist")).alias("dist"),
             (F.col("t_fin") | F.col("t_root")).alias("fin"), "root")
         state = _cp(state.where(F.col("fin")).unionByName(moving))
