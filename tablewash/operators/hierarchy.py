@@ -96,12 +96,12 @@ def cycle_members(graph: DataFrame) -> DataFrame:
     cycle's smallest id.
     """
     depth = chain_to_root(graph)
-    loose = graph.join(depth.where(F.col("depth").isNull())
-                       .select(F.col("employee_id").alias("id")), "id", "left_semi")
+    looping = depth.where(F.col("depth").isNull()).select(F.col("employee_id").alias("id"))
+    loose = graph.join(shuffled(looping), "id", "left_semi")
     state = _cp(loose.select("id", F.col("mgr").alias("p"), F.least("id", "mgr").alias("lab")))
     size = state.select("p").distinct().count()
     for _ in range(MAX_ROUNDS):
-        nxt = state.alias("a").join(state.alias("b"), F.col("a.p") == F.col("b.id")).select(
+        nxt = state.alias("a").join(shuffled(state.alias("b")), F.col("a.p") == F.col("b.id")).select(
             F.col("a.id").alias("id"), F.col("b.p").alias("p"),
             F.least(F.col("a.lab"), F.col("b.lab")).alias("lab"),
             (F.col("b.lab") < F.col("a.lab")).alias("changed"))
@@ -115,7 +115,7 @@ def cycle_members(graph: DataFrame) -> DataFrame:
     else:
         raise RuntimeError(f"cycles unfinished after {MAX_ROUNDS} rounds")
     image = state.select(F.col("p").alias("id")).distinct()
-    members = state.join(image, "id", "left_semi")
+    members = state.join(shuffled(image), "id", "left_semi")
     return members.select(F.col("id").alias("employee_id"), F.col("lab").alias("cycle_id"))
 
 
@@ -123,7 +123,7 @@ def cycles(graph: DataFrame) -> DataFrame:
     """Nodes on a cycle and the number of distinct nodes on it."""
     members = cycle_members(graph)
     sizes = members.groupBy("cycle_id").agg(F.count(F.lit(1)).cast("int").alias("cycle_length"))
-    return members.join(sizes, "cycle_id").select("employee_id", "cycle_length")
+    return members.join(shuffled(sizes), "cycle_id").select("employee_id", "cycle_length")
 
 
 def reporting_tree_sizes(graph: DataFrame) -> DataFrame:

@@ -132,6 +132,7 @@ def test_span_by_level_matches_reference_sql(spark, folder):
 @pytest.mark.parametrize("job", [
     target_reports.orphan_manager_refs,
     J.manager_chain_depth,
+    J.manager_cycles,
 ], ids=lambda job: job.__name__)
 def test_employees_are_never_broadcast(spark, monkeypatch, job):
     plans = []
