@@ -138,8 +138,8 @@ def reporting_tree_sizes(graph: DataFrame) -> DataFrame:
     node of the cycle and of the trees hanging on it) except itself.
     """
     members = _cp(cycle_members(graph))
-    cut = graph.join(members.select(F.col("employee_id").alias("id"), F.lit(1).alias("oc")),
-                     "id", "left").select(
+    on_cycle = members.select(F.col("employee_id").alias("id"), F.lit(1).alias("oc"))
+    cut = graph.join(shuffled(on_cycle), "id", "left").select(
         "id", F.when(F.col("oc").isNull(), F.col("mgr")).alias("p"))
     state = _cp(cut.select("id", "p", F.lit(1).cast("long").alias("a")))
     for _ in range(MAX_ROUNDS):
@@ -148,20 +148,20 @@ def reporting_tree_sizes(graph: DataFrame) -> DataFrame:
         gained = state.where(F.col("p").isNotNull()).groupBy(F.col("p").alias("id")) \
                       .agg(F.sum("a").alias("g"))
         ptr = state.select(F.col("id").alias("p"), F.col("p").alias("pp"))
-        grown = state.join(gained, "id", "left").select(
+        grown = state.join(shuffled(gained), "id", "left").select(
             "id", "p", (F.col("a") + F.coalesce(F.col("g"), F.lit(0))).alias("a"))
-        moving = grown.where(F.col("p").isNotNull()).join(ptr, "p").select("id", F.col("pp").alias("p"), "a")
+        moving = grown.where(F.col("p").isNotNull()).join(shuffled(ptr), "p").select("id", F.col("pp").alias("p"), "a")
         state = _cp(grown.where(F.col("p").isNull()).unionByName(moving))
     else:
         raise RuntimeError(f"reports uncounted after {MAX_ROUNDS} rounds")
     subtree = state.select("id", "a")
-    basin = (subtree.join(members.select(F.col("employee_id").alias("id"), "cycle_id"), "id")
+    basin = (subtree.join(shuffled(members.select(F.col("employee_id").alias("id"), "cycle_id")), "id")
                     .groupBy("cycle_id").agg(F.sum("a").alias("basin")))
-    on_cycle = members.join(basin, "cycle_id").select(F.col("employee_id").alias("id"), "basin")
+    in_basin = members.join(shuffled(basin), "cycle_id").select(F.col("employee_id").alias("id"), "basin")
     direct = (graph.where(F.col("mgr").isNotNull() & (F.col("mgr") != F.col("id")))
                    .groupBy(F.col("mgr").alias("id")).agg(F.count(F.lit(1)).alias("direct")))
-    out = (graph.select("id").join(subtree, "id", "left").join(on_cycle, "id", "left")
-                .join(direct, "id", "left"))
+    out = (graph.select("id").join(shuffled(subtree), "id", "left").join(shuffled(in_basin), "id", "left")
+                .join(shuffled(direct), "id", "left"))
     total = F.coalesce(F.col("basin"), F.col("a")) - 1
     return out.select(F.col("id").alias("employee_id"),
                       F.coalesce(F.col("direct"), F.lit(0)).cast("long").alias("direct_reports"),
