@@ -178,7 +178,7 @@ def span_by_level(graph: DataFrame) -> DataFrame:
     depth = chain_to_root(graph).select(F.col("employee_id").alias("id"), "depth")
     direct = (graph.where(F.col("mgr").isNotNull() & (F.col("mgr") != F.col("id")))
                    .groupBy(F.col("mgr").alias("id")).agg(F.count(F.lit(1)).alias("direct")))
-    nodes = depth.join(direct, "id", "left").withColumn("direct", F.coalesce("direct", F.lit(0)))
+    nodes = depth.join(shuffled(direct), "id", "left").withColumn("direct", F.coalesce("direct", F.lit(0)))
     g = nodes.groupBy("depth").agg(
         F.count(F.lit(1)).alias("employees"),
         F.count_if(F.col("direct") > 0).alias("managers"),

@@ -134,6 +134,7 @@ def test_span_by_level_matches_reference_sql(spark, folder):
     J.manager_chain_depth,
     J.manager_cycles,
     J.reporting_tree_size,
+    J.manager_span_by_level,
 ], ids=lambda job: job.__name__)
 def test_employees_are_never_broadcast(spark, monkeypatch, job):
     plans = []
