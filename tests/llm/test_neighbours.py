@@ -1,10 +1,13 @@
 """Graph search against brute force on small sets of vectors."""
 
 import itertools
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 
 from tablewash.llm import neighbours
+from tablewash.tables import ensure_checkpoint_dir
 
 SCHEMA = "vec_id long, embedding array<float>, score int, node string"
 
@@ -53,3 +56,24 @@ def test_recall_holds_as_the_table_grows(spark, monkeypatch):
         scores[q] = -np.inf
         hits += len(set(np.argsort(-scores)[:20].tolist()) & {r.vec_id for r in group})
     assert hits >= 0.95 * 20 * 150
+
+
+def test_many_parts_leave_nothing_on_disk(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SMALL_PART", 300, raising=False)
+    vectors = np.random.default_rng(4).normal(size=(2000, 24)).astype(np.float32)
+    vectors[100:140] = vectors[100]  # more copies of one vector than are asked for
+    df = spark.createDataFrame([(i, v.tolist(), 1, "x") for i, v in enumerate(vectors)], SCHEMA)
+    ensure_checkpoint_dir(spark)
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.rglob("part-*"))
+    found = neighbours.nearest(df, df.where("vec_id % 20 = 0")).orderBy("query_id", "rank").collect()
+    assert set(folder.rglob("part-*")) == before
+    hits = 0
+    for q, group in itertools.groupby(found, lambda r: r.query_id):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        near = [r.vec_id for r in group]
+        hits += len(set(np.argsort(-scores, kind="stable")[:20].tolist()) & set(near))
+        if q == 120:
+            assert near == list(range(100, 120))
+    assert hits >= 0.95 * 20 * 100
