@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewash import preset
 from tablewash.operators import dependencies
@@ -53,3 +54,15 @@ def test_loaded_target(spark, folder):
     rows = [tuple(r) for r in target_reports.loaded(spark, data_dir).select(*preset.TARGET_COLUMNS).collect()]
     got = target_reports.discover_keys_and_dependencies(spark, data_dir)
     assert Counter(map(tuple, got.collect())) == plain_version(preset.TARGET_COLUMNS, rows)
+
+
+def test_one_shuffle_serves_all_sets_with_a_column(spark):
+    rows = spark.range(2000).selectExpr(*[f"hash(id, {c}) % 1000 as c{c}" for c in range(6)]).localCheckpoint()
+    hashes = rows.select(*[F.array(*[F.xxhash64(F.lit(i), c) for c in rows.columns]).alias(half) for i, half in enumerate(("one", "two"))])
+    sets = [(0, a, b) for a, b in combinations(range(1, 6), 2)]
+    shuffled, places = dependencies._by_column(hashes, 0, sets)
+    plan = dependencies._per_set(shuffled, places, "value").distinct()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Exchange hashpartitioning(value" in plan
+    plain = [tuple(r) for r in rows.collect()]
+    assert dependencies._exceptions(hashes, 2000, sets, {(c,): 1000 - c for c in range(6)}) \
+        == {s: 2000 - len({tuple(r[c] for c in s) for r in plain}) for s in sets}
