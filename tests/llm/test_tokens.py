@@ -113,3 +113,14 @@ def test_vocabulary_folder_is_a_parameter(tmp_path):
     (tmp_path / "v").write_bytes(b"abc")
     assert vocabulary("v", str(tmp_path)) == b"abc"
     assert Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").exists()
+
+
+def test_known_words_with_other_case_or_marks_skip_the_library():
+    encoder = token_files.WordTokenizer(vocabulary("word_bpe_49k.json").decode())
+    text = "Élan!! river$$$ Über, don't."
+    want, = encoder.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == want.ids
+    encoder.encode("élan !! river $$$ $ über")
+    encoder.tokenizer = None
+    parts = [encoder.encode(w) for w in ("river", "!!", "élan", "$$$", "über", "$$$")]
+    assert encoder.encode("River!! ÉLAN$$$ Über$$$") == b"".join(parts)
