@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablewash import DEFAULT_AS_OF, preset
 from tablewash.operators import rows
 from tablewash.sources.csv import CSV_READ_OPTIONS
-from tablewash.streaming.buckets import DEFAULT_BUCKETS, apply_batch, read_current
+from tablewash.streaming.buckets import DEFAULT_BUCKETS, apply_batch, read_current, read_progress
 
 
 def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -28,32 +28,38 @@ def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return df.select(F.col("_metadata.file_path").alias("file_name"), *preset.RAW_COLUMNS)
 
 
+def _rules(as_of: str):
+    """How logged records merge, and how the target follows from the survivors."""
+    def latest(log: DataFrame) -> DataFrame:
+        return rows.dedupe(log.select(*preset.RAW_COLUMNS), ["employee_id"])
+
+    def rebuild(_base, best: DataFrame) -> DataFrame:
+        cleaned = preset.clean_columns(rows.drop_future(best, "hire_date", as_of), as_of)
+        return rows.require(cleaned, preset.REQUIRED_COLUMNS)
+
+    return latest, rebuild
+
+
 def start_export_load(stream: DataFrame, location: str, done_files: str, checkpoint: str,
                       as_of: str = DEFAULT_AS_OF, buckets: int = DEFAULT_BUCKETS,
                       trigger: dict | None = None) -> StreamingQuery:
     """Keep the target at ``location`` equal to a full clean of every file landed so far.
 
-    Each micro-batch records its files in ``done_files`` and logs its
-    surviving row per raw id text (the smallest, as deduplication picks
-    it).  Survivors merge by taking the minimum again, so the buckets the
-    batch touches are rebuilt exactly as a clean of all files would give
-    them, deduplication across files included.
+    Each micro-batch records its files in ``done_files`` and logs its records.
+    When the log has outgrown the target, the surviving row per raw id text is
+    taken from it (the smallest, as deduplication picks it) and the target is
+    replaced; ``read_loaded`` adds the records logged since.  Survivors merge by
+    taking the minimum again, so the result is exactly what a clean of all files
+    would give, deduplication across files included.
     """
-    def latest(log: DataFrame) -> DataFrame:
-        return rows.dedupe(log, ["employee_id"], order_by=preset.RAW_COLUMNS[1:])
-
-    def rebuild(_base, best: DataFrame) -> DataFrame:
-        kept = rows.drop_future(best, "hire_date", as_of)
-        cleaned = preset.clean_columns(kept, as_of, keep=["bucket"])
-        return rows.require(cleaned, preset.REQUIRED_COLUMNS)
+    latest, rebuild = _rules(as_of)
+    progress = read_progress(stream.sparkSession, location)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.select("file_name").distinct().write.mode("overwrite") \
              .parquet(f"{done_files}/batch_id={batch_id}")
-        survivors = rows.dedupe(batch.select(*preset.RAW_COLUMNS), ["employee_id"])
-        apply_batch(spark, location, survivors, "employee_id", batch_id, latest, rebuild,
-                    buckets, has_base=False)
+        apply_batch(batch.sparkSession, location, batch.select(*preset.RAW_COLUMNS), "employee_id", batch_id,
+                    latest, rebuild, buckets, setting=as_of, progress=progress)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -61,5 +67,5 @@ def start_export_load(stream: DataFrame, location: str, done_files: str, checkpo
 
 def read_loaded(spark: SparkSession, location: str) -> DataFrame:
     schema = ", ".join(f"{c} {t}" for c, t in preset.CLEAN_FIELDS)
-    return read_current(spark, location, schema).select(
+    return read_current(spark, location, schema, _rules).select(
         *[F.col(c).cast(t).alias(c) for c, t in preset.CLEAN_FIELDS])

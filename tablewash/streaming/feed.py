@@ -12,9 +12,9 @@ from tablewash.operators import history, merge
 from tablewash.streaming.buckets import (
     DEFAULT_BUCKETS,
     apply_batch,
-    bucket_of,
     initialize,
     read_current,
+    read_progress,
 )
 
 FEED_SCHEMA = T.StructType(
@@ -92,33 +92,37 @@ def read_changes_per_hour(spark: SparkSession, output: str) -> DataFrame:
                          F.col("w.changes").cast("long").alias("changes"))
 
 
+def _rules(as_of: str):
+    """How logged changes merge, and how the target follows from the start table and the newest ones."""
+    def rebuild(base: DataFrame, best: DataFrame) -> DataFrame:
+        return merge.apply_winners(base, best, as_of)
+
+    return history.latest_changes, rebuild
+
+
 def start_upsert_target(spark: SparkSession, stream: DataFrame, base_target: DataFrame,
                         location: str, checkpoint: str, as_of: str = DEFAULT_AS_OF,
                         buckets: int = DEFAULT_BUCKETS, trigger: dict | None = None) -> StreamingQuery:
     """Keep the target at ``location`` equal to the start table with the feed applied.
 
-    The target starts as ``base_target``.  Each micro-batch logs its newest
-    change per employee and rewrites only the buckets of those employees,
-    from their starting rows and the newest logged change per employee.
-    A change that arrives after a newer one, or a redelivery, therefore has
-    no lasting effect, whatever the arrival order; a replayed batch
-    rewrites the same partitions.  Work per batch follows the buckets it
-    touches, not the table.
+    The target starts as ``base_target``.  Each micro-batch logs its changes.
+    When the log has outgrown the target, the newest change per employee is
+    taken from it and applied to the starting rows, which replaces the target;
+    ``read_target`` adds the changes logged since.  A change that arrives after
+    a newer one, or a redelivery, therefore has no lasting effect, whatever the
+    arrival order.  Work per batch follows its changes, not the table.
     """
-    initialize(spark, location, merge.target_columns(base_target), "employee_id", buckets)
-
-    def rebuild(base: DataFrame, best: DataFrame) -> DataFrame:
-        table = merge.apply_winners(base.drop("bucket"), best.drop("bucket"), as_of)
-        return table.withColumn("bucket", bucket_of(F.col("employee_id"), buckets))
+    initialize(spark, location, merge.target_columns(base_target), "employee_id", buckets, as_of)
+    latest, rebuild = _rules(as_of)
+    progress = read_progress(spark, location)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        winners = history.latest_changes(history.applicable_changes(batch, distinct=False))
-        apply_batch(batch.sparkSession, location, winners, "eid", batch_id,
-                    history.latest_changes, rebuild, buckets)
+        apply_batch(batch.sparkSession, location, history.applicable_changes(batch, distinct=False), "employee_id",
+                    batch_id, latest, rebuild, buckets, setting=as_of, progress=progress)
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 
 
 def read_target(spark: SparkSession, location: str) -> DataFrame:
     schema = ", ".join(f"{c} {t}" for c, t in preset.TARGET_FIELDS)
-    return merge.target_columns(read_current(spark, location, schema))
+    return merge.target_columns(read_current(spark, location, schema, _rules))

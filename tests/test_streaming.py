@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewash.operators import history
 from tablewash.sources import csv as csv_io
-from tablewash.streaming import exports, feed as feed_stream
+from tablewash.streaming import buckets, exports, feed as feed_stream
 from tablewash import preset
 from tests.conftest import data_root
 
@@ -126,3 +126,33 @@ def test_upsert_stream_any_order_and_emptied_bucket(spark, scratch_dir):
     want = merge.apply_feed(base, all_events, "2026-01-01").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
     assert [r.employee_id for r in got] == [2] and got[0].salary == 50000
+
+
+def test_many_small_batches_rewrite_the_target_rarely(spark, scratch_dir):
+    rebuilt = []
+
+    def rules(setting):
+        def latest(log):
+            return log.groupBy("id").agg(F.max("v").alias("v"))
+
+        def rebuild(base, best):
+            rebuilt.append(setting)
+            return best.withColumn("setting", F.lit(setting))
+        return latest, rebuild
+
+    def arrive(batch_id, setting="a"):
+        rows = spark.createDataFrame([(batch_id, 1), (0, batch_id)], "id int, v int")
+        buckets.apply_batch(spark, scratch_dir, rows, "id", batch_id, *rules(setting), buckets=2, setting=setting)
+
+    def table():
+        return sorted(map(tuple, buckets.read_current(spark, scratch_dir, "", rules).collect()))
+
+    for batch_id in range(12):
+        arrive(batch_id)
+    assert len(rebuilt) <= 5
+    want = [(0, 11, "a"), *((i, 1, "a") for i in range(1, 12))]
+    assert table() == want
+    arrive(11)  # replayed after a stop
+    assert table() == want
+    arrive(12, "b")  # the whole table follows a new setting
+    assert table() == [(0, 12, "b"), *((i, 1, "b") for i in range(1, 13))]
