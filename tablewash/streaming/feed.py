@@ -117,8 +117,9 @@ def start_upsert_target(spark: SparkSession, stream: DataFrame, base_target: Dat
     progress = read_progress(spark, location)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(batch.sparkSession, location, history.applicable_changes(batch, distinct=False), "employee_id",
-                    batch_id, latest, rebuild, buckets, setting=as_of, progress=progress)
+        changes = history.applicable_changes(batch, distinct=False).drop("op", "source", "received_at")
+        apply_batch(batch.sparkSession, location, changes, "employee_id", batch_id, latest, rebuild, buckets,
+                    setting=as_of, progress=progress)
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, trigger)
 

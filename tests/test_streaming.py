@@ -156,3 +156,15 @@ def test_many_small_batches_rewrite_the_target_rarely(spark, scratch_dir):
     assert table() == want
     arrive(12, "b")  # the whole table follows a new setting
     assert table() == [(0, 12, "b"), *((i, 1, "b") for i in range(1, 13))]
+
+
+def test_upsert_stream_rewrites_the_target_rarely(spark, scratch_dir):
+    from tablewash.operators import merge
+    staging, loc, ck = (os.path.join(scratch_dir, x) for x in ("stage", "target", "ck"))
+    f, names = _stage(spark, staging, files=8)
+    base = spark.read.parquet(os.path.join(data_root(), "odd", "employees_loaded.parquet"))
+    s = feed_stream.feed_stream(spark, staging, max_files_per_trigger=1)
+    feed_stream.start_upsert_target(spark, s, base, loc, ck, buckets=2).awaitTermination()
+    writes = [n for _, _, files in os.walk(os.path.join(loc, "current")) for n in files if n == "_SUCCESS"]
+    assert len(names) == 8 and len(writes) <= 4
+    assert multiset(feed_stream.read_target(spark, loc)) == multiset(merge.apply_feed(base, f, "2026-01-01"))
