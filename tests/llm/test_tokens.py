@@ -4,6 +4,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -124,3 +125,12 @@ def test_known_words_with_other_case_or_marks_skip_the_library():
     encoder.tokenizer = None
     parts = [encoder.encode(w) for w in ("river", "!!", "élan", "$$$", "über", "$$$")]
     assert encoder.encode("River!! ÉLAN$$$ Über$$$") == b"".join(parts)
+
+
+def test_rare_words_are_remembered():
+    encoder = token_files.WordTokenizer(vocabulary("word_bpe_49k.json").decode())
+    letters = "bcdfghjklmnpqrstvwxyz"
+    text = " ".join(map("".join, product(letters, letters, letters, letters, "ae")))
+    want = encoder.encode(text)
+    encoder.tokenizer = encoder.tokenize = None
+    assert encoder.encode(text) == encoder.encode(text.title()) == want
