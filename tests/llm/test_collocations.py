@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tablewash.llm import collocations as co
@@ -85,3 +86,14 @@ def test_products_beyond_64_bits(spark):
 def test_tables(spark, folder):
     docs = spark.read.parquet(os.path.join(data_root(), folder, "documents.parquet"))
     assert found(co.find_collocations(docs, 100)) == plain_version([(r.lang, r.text) for r in docs.collect()], 100)
+
+
+def test_waiting_automata_stay_as_small_as_they_came():
+    automaton = co.Automaton.of_shard([b".", b"a", b"b", b"c"], np.tile(np.array([1, 2, 3, 1, 0]), 50))
+    union = co.Union()
+    for _, words, levels, sizes in automaton.slices(1):
+        union.add(words, levels, sizes)
+        held = sum(values.nbytes for level in union.waiting[0] for values in level)
+        assert held == len(levels)
+    assert {p: n for p, _, n in union.frequent(50)} == {
+        b"a": 100, b"b": 50, b"c": 50, b"a b": 50, b"b c": 50, b"c a": 50, b"a b c": 50, b"b c a": 50, None: 200}

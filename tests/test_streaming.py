@@ -160,11 +160,25 @@ def test_many_small_batches_rewrite_the_target_rarely(spark, scratch_dir):
 
 def test_upsert_stream_rewrites_the_target_rarely(spark, scratch_dir):
     from tablewash.operators import merge
-    staging, loc, ck = (os.path.join(scratch_dir, x) for x in ("stage", "target", "ck"))
-    f, names = _stage(spark, staging, files=8)
-    base = spark.read.parquet(os.path.join(data_root(), "odd", "employees_loaded.parquet"))
-    s = feed_stream.feed_stream(spark, staging, max_files_per_trigger=1)
+    landing, loc, ck = (os.path.join(scratch_dir, x) for x in ("land", "target", "ck"))
+    # made-up changes and target rows for the test: eight files, each with a change of employee 1 and of another one
+    start = {"source": "'hris'", "received_at": "changed_at", "last_name": "'Lane'", "hire_date": "'2020-01-01'"}
+    changes = spark.range(16).selectExpr(
+        "id as change_id", "string(if(id % 2 = 0, 1, id)) as employee_id", "if(id = 9, 'delete', 'upsert') as op",
+        "timestamp_ntz'2025-01-01' + make_interval(0, 0, 0, int(id * 7 % 16)) as changed_at",
+        "concat('name', id) as first_name", "concat('a', id, '@x.org') as email")
+    names = feed_stream.FEED_SCHEMA.names
+    for c in names:
+        if c not in changes.columns:
+            changes = changes.withColumn(c, F.expr(start.get(c, "string(null)")))
+    f = changes.select(*[F.col(x.name).cast(x.dataType) for x in feed_stream.FEED_SCHEMA])
+    for i in range(8):
+        f.where(F.col("change_id").isin(2 * i, 2 * i + 1)).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
+    base = merge.apply_feed(spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in preset.TARGET_FIELDS)),
+                            f.where("change_id in (0, 9, 11)").withColumn("op", F.lit("upsert")), "2026-01-01")
+    s = feed_stream.feed_stream(spark, os.path.join(landing, "part*"), max_files_per_trigger=1)
     feed_stream.start_upsert_target(spark, s, base, loc, ck, buckets=2).awaitTermination()
     writes = [n for _, _, files in os.walk(os.path.join(loc, "current")) for n in files if n == "_SUCCESS"]
-    assert len(names) == 8 and len(writes) <= 4
-    assert multiset(feed_stream.read_target(spark, loc)) == multiset(merge.apply_feed(base, f, "2026-01-01"))
+    assert len(writes) <= 4
+    got = multiset(feed_stream.read_target(spark, loc))
+    assert got == multiset(merge.apply_feed(base, f, "2026-01-01")) and len(got) == 7
