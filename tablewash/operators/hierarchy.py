@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablewash.tables import materialize
 
 MAX_ROUNDS = 64  # 2**64 steps: longer than any chain a table can hold
+SALTS = 16
 
 
 def manager_graph(df: DataFrame, node: str = "employee_id", parent: str = "manager_id") -> DataFrame:
@@ -27,7 +28,11 @@ def manager_graph(df: DataFrame, node: str = "employee_id", parent: str = "manag
     per_node = materialize(df.where(F.col(node).isNotNull()).groupBy(F.col(node).alias("id"))
                            .agg(F.min(parent).alias("cand")))
     led = per_node.where(F.col("cand").isNotNull())
-    found = led.join(shuffled(per_node.select(F.col("id").alias("cand"))), "cand", "left_semi")
+    known = led.select("cand").distinct().join(shuffled(per_node.select(F.col("id").alias("cand"))), "cand", "left_semi")
+    # nodes of one manager are dealt to SALTS tasks, so a manager of most nodes does not fill one
+    salted = led.withColumn("__salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
+    parts = known.select("cand", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__salt"))
+    found = salted.join(shuffled(parts), ["cand", "__salt"], "left_semi")
     return per_node.select("id").join(shuffled(found.select("id", F.col("cand").alias("mgr"))), "id", "left")
 
 
